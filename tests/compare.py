@@ -35,8 +35,14 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if not isinstance(v, (list, tuple, dict)) and not hasattr(v, "tolist"):
+        try:
+            if pd.isna(v):
+                return None
+        except (TypeError, ValueError):
+            pass
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -64,11 +70,19 @@ def _norm(v):
     return v
 
 
+def _key(x):
+    if x is None:
+        return (1, "", 0)
+    if isinstance(x, (int, float)) and not isinstance(x, bool):
+        return (0, "num", float(x))
+    return (0, type(x).__name__, x)
+
+
 def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple(_key(x) for x in r))
 
 
 def _close(a, b, rel=1e-6, abs_tol=1e-6) -> bool:

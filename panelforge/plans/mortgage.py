@@ -129,7 +129,7 @@ def publish_loan_years(spark: SparkSession, raw: DataFrame, todo: DataFrame, out
             cond = cond | year.isNull()
         panel = conform_loans(raw.where(cond))
         store.write_partitions(panel, f"{out_root}/mortgage_panel", ["year"])
-        store.upsert_ledger(out_root, store.ledger_rows(todo, "loans", len(raw.columns) - 1))
+        store.upsert_ledger(out_root, store.ledger_rows(todo, "loans", len(raw.columns)))
     todo.unpersist()
     return years
 

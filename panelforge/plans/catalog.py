@@ -91,11 +91,17 @@ def register_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return listing
 
 
-def file_inventory_of(spark: SparkSession, root: str, pattern: str = "*", period_regex: str = r"(\d{4})") -> DataFrame:
-    """Raw files under ``root`` with size, time, checksum and period, plus the file chosen per period."""
+def file_inventory_of(
+    spark: SparkSession, root: str, pattern: str = "*", period_regex: str = r"(\d{4})", name_from: str | None = None
+) -> DataFrame:
+    """Raw files under ``root`` with size, time, checksum and period, plus the file chosen per period.
+
+    ``name_from`` optionally takes the logical file name from the path (group
+    1 of the pattern), for files stored in folders named after their source.
+    """
     from panelforge.sources.text import file_inventory, pick_candidates
 
-    inv = file_inventory(spark, root, pattern, period_regex)
+    inv = file_inventory(spark, root, pattern, period_regex, name_from)
     chosen = pick_candidates(inv.where(F.col("period").isNotNull()), ["period"]).select("path", F.lit(True).alias("chosen"))
     return inv.join(chosen, "path", "left").select(
         "path", "name", "size", "modified", "sha256", "period", F.coalesce("chosen", F.lit(False)).alias("chosen")

@@ -1,0 +1,50 @@
+"""Stata (.dta) files read on the executors.
+
+Each task streams one file in fixed-size chunks with pandas, keeping the
+file's own column types, undecoded dates and raw category codes. Only the
+file list and the header of the first file reach the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+CHUNK_ROWS = 100_000
+
+_NUMPY_TO_SPARK = {
+    "int8": T.IntegerType(),
+    "int16": T.IntegerType(),
+    "int32": T.IntegerType(),
+    "int64": T.LongType(),
+    "float32": T.DoubleType(),
+    "float64": T.DoubleType(),
+}
+
+
+def stata_schema(path: str) -> T.StructType:
+    """Spark schema of a Stata file from its header (no rows are read)."""
+    with pd.read_stata(path, iterator=True, convert_dates=False, convert_categoricals=False) as reader:
+        head = reader.read(1)
+    fields = [T.StructField(c, _NUMPY_TO_SPARK.get(str(t), T.StringType())) for c, t in head.dtypes.items()]
+    return T.StructType(fields)
+
+
+def scan_stata(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All rows of the given Stata files, one file per task, in chunks of :data:`CHUNK_ROWS` rows."""
+    schema = stata_schema(paths[0])
+    names = [f.name for f in schema.fields]
+    casts = {f.name: ("float64" if isinstance(f.dataType, T.DoubleType) else "Int64" if isinstance(f.dataType, (T.IntegerType, T.LongType)) else "object") for f in schema.fields}
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p in batch["path"]:
+                with pd.read_stata(p, chunksize=CHUNK_ROWS, convert_dates=False, convert_categoricals=False) as reader:
+                    for chunk in reader:
+                        yield chunk.reindex(columns=names).astype(casts)
+
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths))
+    return files.mapInPandas(read, schema)

@@ -29,8 +29,8 @@ def blank_to_null(c: Column | str) -> Column:
 
 def null_tokens(c: Column | str, tokens: tuple[str, ...] = ("NA", "na", "Exempt")) -> Column:
     """Trimmed text; blank and the given missing-value markers become NULL."""
-    t = blank_to_null(c)
-    return F.when(~t.isin(*tokens), t)
+    t = F.trim(_col(c))
+    return F.when(~t.isin("", *tokens), t)
 
 
 def to_double(c: Column | str) -> Column:

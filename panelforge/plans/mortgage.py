@@ -63,24 +63,45 @@ def _year() -> F.Column:
 # ---------------------------------------------------------------------------
 
 
+# Raw columns the typed panel reads.
+PANEL_INPUTS = [
+    "activity_year",
+    "lei",
+    "respondent_id",
+    "agency_code",
+    "state_code",
+    "county_code",
+    "action_taken",
+    "loan_type",
+    "loan_purpose",
+    "purchaser_type",
+    "loan_amount",
+    "income",
+]
+
+
 def conform_loans(raw: DataFrame) -> DataFrame:
     """Map raw application records of any era to the typed panel columns.
 
     Every text value is trimmed and blank, ``NA``, ``na`` and ``Exempt`` become
-    NULL before any rule reads it.
+    NULL before any rule reads it. Cleaning is projected once, in its own
+    step, so the typed rules that read a cleaned value several times do not
+    re-run the cleaning each time.
     """
-    clean = {c: P.null_tokens(c) for c in raw.columns if dict(raw.dtypes)[c] == "string"}
-    year = P.to_int(clean["activity_year"])
-    return raw.select(
+    clean = raw.select(*[P.null_tokens(c).alias(c) for c in PANEL_INPUTS]).withColumn(
+        "_year", P.to_int("activity_year")
+    )
+    year = F.col("_year")
+    return clean.select(
         year.alias("year"),
-        C.lender_key(year, clean["lei"], clean["respondent_id"], clean["agency_code"]).alias("lender_key"),
-        C.loan_county_fips(year, clean["state_code"], clean["county_code"]).alias("county_fips"),
-        P.to_int(clean["action_taken"]).alias("action_taken"),
-        P.to_int(clean["loan_type"]).alias("loan_type"),
-        C.harmonize_purpose(clean["loan_purpose"]).alias("loan_purpose_h"),
-        C.harmonize_purchaser(clean["purchaser_type"]).alias("purchaser_type_h"),
-        C.loan_amount_usd(year, clean["loan_amount"]).alias("loan_amount_usd"),
-        P.to_double(clean["income"]).alias("income_k"),
+        C.lender_key(year, "lei", "respondent_id", "agency_code").alias("lender_key"),
+        C.loan_county_fips(year, "state_code", "county_code").alias("county_fips"),
+        P.to_int("action_taken").alias("action_taken"),
+        P.to_int("loan_type").alias("loan_type"),
+        C.harmonize_purpose("loan_purpose").alias("loan_purpose_h"),
+        C.harmonize_purchaser("purchaser_type").alias("purchaser_type_h"),
+        C.loan_amount_usd(year, "loan_amount").alias("loan_amount_usd"),
+        P.to_double("income").alias("income_k"),
     )
 
 
@@ -480,12 +501,14 @@ def lender_type_summary_of(raw: DataFrame, fintech: DataFrame | None = None) ->
         F.avg("lti").alias("mean_lti"),
         F.avg("jumbo").alias("jumbo_share"),
     )
-    med_income = exact_quantiles(both, ["lender_type"], "income", {"median_income": 0.5})
-    med_lti = exact_quantiles(both, ["lender_type"], "lti", {"median_lti": 0.5})
-    return (
-        basic.join(med_income, "lender_type", "left")
-        .join(med_lti, "lender_type", "left")
-        .select("lender_type", "loans", "mean_income", "median_income", "mean_lti", "median_lti", "jumbo_share")
+    measures = both.unpivot(["lender_type"], ["income", "lti"], "measure", "value")
+    medians = exact_quantiles(measures, ["lender_type", "measure"], "value", {"median": 0.5})
+    wide = medians.groupBy("lender_type").agg(
+        F.max(F.when(F.col("measure") == "income", F.col("median"))).alias("median_income"),
+        F.max(F.when(F.col("measure") == "lti", F.col("median"))).alias("median_lti"),
+    )
+    return basic.join(wide, "lender_type", "left").select(
+        "lender_type", "loans", "mean_income", "median_income", "mean_lti", "median_lti", "jumbo_share"
     )
 
 

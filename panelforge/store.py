@@ -28,8 +28,8 @@ LEDGER_SCHEMA = T.StructType(
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Shared folder for published panels: ``panelforge.warehouse`` or Spark's warehouse dir."""
-    root = spark.conf.get("panelforge.warehouse", None) or spark.conf.get("spark.sql.warehouse.dir")
+    """Shared folder for published panels: ``spark.panelforge.warehouse`` or Spark's warehouse dir."""
+    root = spark.conf.get("spark.panelforge.warehouse", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

@@ -139,3 +139,48 @@ def zero_sum(*cols: Column) -> Column:
     for c in cols:
         total = total + F.coalesce(c, F.lit(0.0))
     return total
+
+
+# Not-applicable denial reason: '0' before 2018, '10' from 2018.
+DENIAL_NOT_APPLICABLE = ("0", "10")
+# Preapproval 'not applicable' (3) was dropped in 2018; it means the same as 'not requested' (2).
+PREAPPROVAL_NOT_APPLICABLE = ("3", "2")
+# Property-type labels of the 2007-2016 files, lower-cased, mapped to codes.
+PROPERTY_TYPE_LABELS = {
+    "one to four-family (other than manufactured housing)": "1",
+    "one-to-four family dwelling (other than manufactured housing)": "1",
+    "one to four-family dwelling (other than manufactured housing)": "1",
+    "1-4 family dwelling (other than manufactured housing)": "1",
+    "manufactured housing": "2",
+    "multifamily dwelling": "3",
+    "multifamily": "3",
+}
+
+
+def harmonize_denial_reason(c: Column | str) -> Column:
+    """Trimmed denial reason with the pre-2018 not-applicable code moved to the modern one."""
+    t = F.trim(_col(c))
+    old, new = DENIAL_NOT_APPLICABLE
+    return F.when(t == old, F.lit(new)).otherwise(t)
+
+
+def harmonize_preapproval(c: Column | str) -> Column:
+    """Trimmed preapproval with the retired not-applicable code folded into not requested."""
+    t = F.trim(_col(c))
+    old, new = PREAPPROVAL_NOT_APPLICABLE
+    return F.when(t == old, F.lit(new)).otherwise(t)
+
+
+def label_to_code(c: Column | str, labels: dict[str, str]) -> Column:
+    """Trimmed, lower-cased label mapped to its code; codes and unknown labels pass through trimmed."""
+    t = F.trim(_col(c))
+    mapping = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(F.try_element_at(mapping, F.lower(t)), t)
+
+
+def latest_identifier(df_columns: list[str], prefix: str = "lei") -> Column:
+    """First non-blank value among the ``prefix*`` columns in descending name order (latest year first)."""
+    cols = sorted((c for c in df_columns if c.lower().startswith(prefix)), reverse=True)
+    if not cols:
+        return F.lit(None).cast("string")
+    return F.coalesce(*[F.when(F.trim(F.col(f"`{c}`")) != "", F.trim(F.col(f"`{c}`"))) for c in cols])

@@ -249,3 +249,8 @@ HOLDING_INCOME = [
     ),
     Concept("ytdllprov", "Provision for loan and lease losses", ("BHCK4230",), "4230", item("4230"), flow=True),
 ]
+
+
+def by_era(year: str, cutover: int, before: Formula, since: Formula) -> Formula:
+    """A formula that changes with the period: ``before`` until ``cutover - 1``, ``since`` from ``cutover``."""
+    return lambda r: F.when(F.col(year) >= cutover, since(r)).otherwise(before(r))

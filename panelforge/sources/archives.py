@@ -1,0 +1,165 @@
+"""Archives and spreadsheets: ZIP members, xlsx workbooks and report-style sheet rows.
+
+Archives and workbooks are opened inside tasks (standard-library ``zipfile``
+and XML), one file per task, and only a file list reaches the driver. Member
+files are streamed to a shared folder so the text readers can parse them in
+parallel; workbook cells come out as one row per sheet row with an array of
+cell texts, which Spark then reshapes.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+import shutil
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelforge.functions import parse as P
+
+MEMBER_SCHEMA = "archive string, member string, path string, size bigint"
+CELLS_SCHEMA = "file string, row int, cells array<string>"
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+
+
+def _pick(members: list[zipfile.ZipInfo], pick: str) -> list[zipfile.ZipInfo]:
+    files = [m for m in members if not m.is_dir()]
+    if pick == "largest":
+        return [max(files, key=lambda m: m.file_size)] if files else []
+    if pick == "csv":
+        return [m for m in files if m.filename.lower().endswith(".csv")]
+    if pick == "txt":
+        return [m for m in files if m.filename.lower().endswith(".txt") and "readme" not in m.filename.lower()]
+    return files
+
+
+def extract_zip_members(spark: SparkSession, archives: list[str], out_dir: str, pick: str = "largest") -> DataFrame:
+    """Stream chosen members of each archive to ``out_dir/<archive>/`` on the executors.
+
+    ``pick`` is ``largest`` (the biggest member), ``csv`` (every CSV), ``txt``
+    (every text file except readmes) or ``all``. Returns one row per
+    extracted member. Paths must be reachable from every executor.
+    """
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for archive in batch["archive"]:
+                rows = []
+                with zipfile.ZipFile(archive) as zf:
+                    for m in _pick(zf.infolist(), pick):
+                        target_dir = os.path.join(out_dir, os.path.splitext(os.path.basename(archive))[0])
+                        os.makedirs(target_dir, exist_ok=True)
+                        target = os.path.join(target_dir, os.path.basename(m.filename))
+                        with zf.open(m) as src, open(target, "wb") as dst:
+                            shutil.copyfileobj(src, dst, 1 << 20)
+                        rows.append((archive, m.filename, target, m.file_size))
+                yield pd.DataFrame(rows, columns=["archive", "member", "path", "size"])
+
+    files = spark.createDataFrame([(a,) for a in archives], "archive string").repartition(max(1, len(archives)))
+    return files.mapInPandas(extract, MEMBER_SCHEMA)
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _sheet_rows(path: str, sheet: int) -> list[tuple[int, list[str | None]]]:
+    with zipfile.ZipFile(path) as zf:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
+            for si in root.findall("m:si", _NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        sheet_xml = ElementTree.fromstring(zf.read(f"xl/worksheets/sheet{sheet + 1}.xml"))
+        out = []
+        for r in sheet_xml.iter(f"{{{_NS['m']}}}row"):
+            cells: dict[int, str | None] = {}
+            for c in r.findall("m:c", _NS):
+                v = c.find("m:v", _NS)
+                inline = c.find("m:is", _NS)
+                if c.get("t") == "s" and v is not None:
+                    text = shared[int(v.text)]
+                elif c.get("t") == "inlineStr" and inline is not None:
+                    text = "".join(t.text or "" for t in inline.iter(f"{{{_NS['m']}}}t"))
+                else:
+                    text = None if v is None else v.text
+                cells[_col_index(c.get("r"))] = text
+            width = max(cells) + 1 if cells else 0
+            out.append((int(r.get("r")), [cells.get(i) for i in range(width)]))
+        return out
+
+
+def scan_workbooks(spark: SparkSession, paths: list[str], sheet: int = 0) -> DataFrame:
+    """One row per sheet row of each ``.xlsx`` file: (file, row number, cell texts).
+
+    Files that cannot be opened as workbooks are skipped.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p in batch["file"]:
+                try:
+                    rows = _sheet_rows(p, sheet)
+                except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, OSError):
+                    continue
+                yield pd.DataFrame({"file": [p] * len(rows), "row": [r for r, _ in rows], "cells": [c for _, c in rows]})
+
+    files = spark.createDataFrame([(p,) for p in paths], "file string").repartition(max(1, len(paths)))
+    return files.mapInPandas(read, CELLS_SCHEMA)
+
+
+def header_table(cells: DataFrame, key: str) -> DataFrame:
+    """Turn sheet rows into named columns using each file's first row as the header.
+
+    Files whose header lacks ``key`` (case ignored) are skipped. The result
+    has one row per data row with a map from header name to cell text.
+    """
+    headers = cells.where(F.col("row") == 1).select(
+        "file", F.transform("cells", lambda c: F.lower(F.trim(c))).alias("names")
+    ).where(F.array_contains("names", key.lower()))
+    body = cells.where(F.col("row") > 1).join(headers, "file")
+    size = F.least(F.size("names"), F.size("cells"))
+    return body.select(
+        "file",
+        "row",
+        F.map_from_arrays(F.slice("names", 1, size), F.slice("cells", 1, size)).alias("values"),
+    )
+
+
+# Report-style tax sheets: cell position -> field, for sheets under 30 columns and for wider ones.
+REPORT_NARROW = {1: "n1", 4: "a00100", 5: "n00200", 6: "a00200"}
+REPORT_WIDE = {
+    1: "n1", 4: "a00100", 5: "n00200", 6: "a00200",
+    9: "n00600", 10: "a00600", 11: "n01000", 12: "a01000",
+    13: "n00900", 14: "a00900",
+}
+REPORT_FIELDS = ["n1", "a00100", "n00200", "a00200", "n00600", "a00600", "n01000", "a01000", "n00900", "a00900"]
+
+
+def extract_report_rows(cells: DataFrame) -> DataFrame:
+    """ZIP rows of report-style sheets with suppression-aware numbers.
+
+    A file's layout is chosen by its widest row (30 cells or more is the wide
+    layout); only rows whose first cell is a ZIP are kept. Fields a layout
+    lacks are NULL.
+    """
+    width = cells.groupBy("file").agg(F.max(F.size("cells")).alias("_w"))
+    rows = cells.join(width, "file").withColumn("zipcode", P.parse_zip(F.get("cells", 0))).where(F.col("zipcode").isNotNull())
+
+    def field(name: str) -> F.Column:
+        wide = next((i for i, f in REPORT_WIDE.items() if f == name), None)
+        narrow = next((i for i, f in REPORT_NARROW.items() if f == name), None)
+        w = P.parse_suppressed_number(F.get("cells", wide)) if wide is not None else F.lit(None)
+        n = P.parse_suppressed_number(F.get("cells", narrow)) if narrow is not None else F.lit(None).cast("bigint")
+        return F.when(F.col("_w") >= 30, w).otherwise(n).cast("bigint").alias(name)
+
+    return rows.select("file", "zipcode", *[field(f) for f in REPORT_FIELDS])

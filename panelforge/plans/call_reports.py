@@ -108,7 +108,8 @@ def build_call_report_panel_from(spark: SparkSession, raw: DataFrame, out_root:
     the latest amendment per bank-quarter before computing concepts and flows.
     """
     store.write_partitions(raw, f"{out_root}/call_raw", ["report_date"])
-    panel = bank_panel_from_latest(latest_filings(raw.repartition("idrssd")))
+    needed = sorted(set(panel_inputs(raw.columns)) | {"idrssd", "report_date", "loaded_at"})
+    panel = bank_panel_from_latest(latest_filings(raw.select(*needed).repartition("idrssd")))
     store.replace_table(panel, f"{out_root}/call_panel", ["id_rssd", "date"])
     catalog = spark.createDataFrame(
         K.catalog_rows("call_reports", K.BANK_BALANCE_SHEET + K.BANK_INCOME), K.CATALOG_SCHEMA
@@ -123,9 +124,19 @@ def build_call_report_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build_call_report_panel_from(spark, raw, store.output_root(spark, sf_dir))
 
 
+# Raw columns the bank panel reads besides item codes.
+PANEL_IDENTITY = ["fi_name", "filing_type"]
+
+
+def panel_inputs(columns: list[str]) -> list[str]:
+    """Raw columns the bank panel needs: every item-code column plus identity fields."""
+    return [c for c in columns if c[:4].lower() in ("rcfd", "rcon", "rcfn", "riad")] + PANEL_IDENTITY
+
+
 def bank_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The harmonized bank panel computed on the fly (no publication)."""
-    return bank_panel_from_latest(_latest(spark, sf_dir))
+    cols = read_table(spark, sf_dir, CALL).columns
+    return bank_panel_from_latest(_latest(spark, sf_dir, panel_inputs(cols)))
 
 
 # ---------------------------------------------------------------------------

@@ -9,8 +9,10 @@ shuffle). Stepping over whole quarters avoids month arithmetic drifting from
 The closure is a breadth-first frontier loop, all roots and all quarter-ends
 at once, one join per depth. A visited set (anti-join) keeps each
 (root, date, subsidiary) once however many paths reach it and stops cycles.
-The frontier and the visited set are checkpointed every round to cut
-lineage, so a lost executor recomputes at most one round.
+Every round's new frontier is checkpointed, and the visited set is the union
+of those checkpointed rounds, so lineage stays one round deep (a lost
+executor recomputes at most one round) and nothing already found is
+rewritten.
 """
 
 from __future__ import annotations
@@ -109,6 +111,6 @@ def transitive_closure(edges_at: DataFrame, seeds: DataFrame) -> DataFrame:
         depth += 1
         if depth > MAX_DEPTH:
             raise ValueError(f"ownership chain deeper than {MAX_DEPTH} edges; check the edge table")
-        visited = visited.unionByName(step).checkpoint(eager=True)
+        visited = visited.unionByName(step)
         frontier = step
     return visited

@@ -18,6 +18,16 @@ PERIOD_RULES = [
     ("tax", "tax_zip", lambda: F.col("year").cast("string")),
     ("small_business", "small_business_lines", lambda: F.substring("line", 6, 4)),
 ]
+# Views computed from raw tables rather than read from them.
+DERIVED_VIEWS = {
+    "mortgage_panel",
+    "bank_panel",
+    "holding_panel",
+    "branch_panel",
+    "tax_panel",
+    "small_business_panel",
+    "rate_tier_profile",
+}
 # Record types of the small-business files that are published.
 SMALL_BUSINESS_TABLES = ("A1-1", "A2-1")
 
@@ -60,12 +70,13 @@ def build_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def register_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Expose every raw table and harmonized panel under a stable view name; list them with sizes.
+    """Expose every raw table and harmonized panel under a stable view name; list them.
 
     Panels are registered as lazy views over the raw tables, so a
     cross-dataset query (for example banks joined to their holding
-    companies) plans against current data. The listing counts each view's
-    rows in one job.
+    companies) plans against current data. The listing gives each view's
+    kind and width, and the row count of raw tables, which Parquet answers
+    from file metadata; panels are not computed just to be listed.
     """
     from panelforge.plans import branches, call_reports, holding, mortgage, rates, small_business, tax
 
@@ -81,11 +92,19 @@ def register_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
     views["tax_panel"] = tax.tax_panel_of(views["tax_zip"])
     views["small_business_panel"] = small_business.aggregate_records(views["small_business_lines"])
     views["rate_tier_profile"] = rates.profile_tiers(views["rate_quotes"])
+    raw_names = set(views) - DERIVED_VIEWS
     listing = None
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-        row = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("name"), F.lit(len(df.columns)).alias("columns"), "rows"
+        if name in raw_names:
+            row = spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
+        else:
+            row = spark.range(1).select(F.lit(None).cast("bigint").alias("rows"))
+        row = row.select(
+            F.lit(name).alias("name"),
+            F.lit("raw" if name in raw_names else "panel").alias("kind"),
+            F.lit(len(df.columns)).alias("columns"),
+            "rows",
         )
         listing = row if listing is None else listing.unionByName(row)
     return listing

@@ -67,3 +67,17 @@ def test_suppressed_number_cases(spark):
     df = spark.createDataFrame([("* 12",), ("**",), ("--",), ("1,200",), ("N/A",), ("",)], "v string")
     got = [r[0] for r in df.select(P.parse_suppressed_number("v")).collect()]
     assert got == [12, None, None, None, None, None]
+
+
+def test_branch_files_fail_one_year_only(spark, tmp_path):
+    # Made-up branch files: 2019 is well formed, 2020 has a record with too many fields.
+    header = "UNINUMBR,YEAR,CERT,RSSDID,RSSDHCR,ASSET,DEPSUMBR,BRNUM,BRSERTYP,NAMEFULL,NAMEBR,CITYBR,STALP,STCNTYBR,ZIPBR,ESTYMD\n"
+    good = tmp_path / "sod_2019.csv"
+    good.write_text(header + '1,2019,10,100,0,"1,000","500",0,11,Bank A,Main,Town,TN,47047,37000,01/02/2000\n')
+    bad = tmp_path / "sod_2020.csv"
+    bad.write_text(header + '1,2020,10,100,0,"1,000","500",0,11,Bank A,Main,Town,TN,47047,37000,01/02/2000,EXTRA,MORE\n')
+    out = str(tmp_path / "pub")
+    outcome = branches.load_branch_years(spark, {2019: [str(good)], 2020: [str(bad)]}, out)
+    assert outcome[2019] == "ok" and outcome[2020] != "ok"
+    got = spark.read.parquet(f"{out}/branch_panel").collect()
+    assert len(got) == 1 and got[0]["asset"] == 1000 and got[0]["county_fips"] == "47047"

@@ -184,3 +184,16 @@ def latest_identifier(df_columns: list[str], prefix: str = "lei") -> Column:
     if not cols:
         return F.lit(None).cast("string")
     return F.coalesce(*[F.when(F.trim(F.col(f"`{c}`")) != "", F.trim(F.col(f"`{c}`"))) for c in cols])
+
+
+def race_ethnicity_group5(ethnicity: Column | str, race_1: Column | str) -> Column:
+    """Five-way applicant group: Hispanic White, Non-Hispanic White, Black, Asian, Other/Missing."""
+    eth = F.trim(_col(ethnicity))
+    r1 = F.trim(_col(race_1))
+    return (
+        F.when(eth.isin("1", "11", "12", "13", "14") & (r1 == "5"), F.lit("Hispanic White"))
+        .when(eth.isin("2", "22") & (r1 == "5"), F.lit("Non-Hispanic White"))
+        .when(r1 == "3", F.lit("Black"))
+        .when(r1.isin("2", "21", "22", "23", "24", "25", "26", "27"), F.lit("Asian"))
+        .otherwise(F.lit("Other/Missing"))
+    )

@@ -595,3 +595,58 @@ def sample_loans_per_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sample_per_year(raw, DEFAULT_SAMPLE_SIZE, DEFAULT_SAMPLE_SEED).select(
         "activity_year", "lei", "respondent_id", "action_taken", "loan_amount"
     )
+
+
+# ---------------------------------------------------------------------------
+# Standard samples
+# ---------------------------------------------------------------------------
+
+# Named samples: originated loans; decided applications (the denial-rate base); and
+# closed-end first-lien purchase or refinance of an owner-occupied, site-built, single-unit home.
+# Conditions on columns a layout lacks (the 2018+ product fields) are skipped for that table.
+SAMPLE_PRESETS = {
+    "originated": {"action_taken": ("1",)},
+    "decided": {"action_taken": ("1", "2", "3")},
+    "standard": {
+        "action_taken": ("1", "2", "3"),
+        "lien_status": ("1",),
+        "occupancy_type": ("1",),
+        "open_end_line_of_credit": ("2",),
+        "reverse_mortgage": ("2",),
+        "construction_method": ("1",),
+        "total_units": ("1",),
+    },
+}
+
+
+def loan_sample(
+    raw: DataFrame,
+    preset: str = "originated",
+    state: str | None = None,
+    county_fips: str | None = None,
+    tract: str | None = None,
+    msa: str | None = None,
+) -> DataFrame:
+    """Rows of a named sample, optionally limited to a state, county, tract prefix or metro area.
+
+    The ``standard`` sample also keeps only purchase and refinance loans
+    (harmonized purpose 1 or 3). Geography uses the era-harmonized county
+    and tract codes, so one filter works across the 2018 layout change.
+    """
+    cond = F.lit(True)
+    for col, values in SAMPLE_PRESETS[preset].items():
+        if col in raw.columns:
+            cond = cond & F.trim(col).isin(*values)
+    if preset == "standard":
+        cond = cond & C.harmonize_purpose("loan_purpose").isin(*SUMMARY_PURPOSES)
+    year = _year()
+    county = C.loan_county_fips(year, "state_code", "county_code")
+    if state is not None:
+        cond = cond & (F.substring(county, 1, 2) == state)
+    if county_fips is not None:
+        cond = cond & (county == county_fips)
+    if tract is not None:
+        cond = cond & C.loan_tract_fips(year, "state_code", "county_code", "census_tract").startswith(tract)
+    if msa is not None:
+        cond = cond & (F.trim("derived_msa_md") == msa)
+    return raw.where(cond)

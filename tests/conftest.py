@@ -49,6 +49,5 @@ def sf_tiny() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") if not os.path.isdir(
-        data_dir("odd")
-    ) else data_dir("odd")
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")

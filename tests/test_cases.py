@@ -111,3 +111,23 @@ def test_upsert_by_key_replaces_and_adds(spark, tmp_path):
     store.upsert_by_key(spark, path, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), ["k"])
     got = store.upsert_by_key(spark, path, spark.createDataFrame([(2, "B"), (3, "c")], "k int, v string"), ["k"])
     assert sorted(map(tuple, got.collect())) == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_loan_sample_presets_and_geography(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/loan_applications.parquet")
+    orig = mortgage.loan_sample(raw, "originated")
+    assert orig.where("trim(action_taken) <> '1'").count() == 0
+    std = mortgage.loan_sample(raw, "standard")
+    assert std.count() <= mortgage.loan_sample(raw, "decided").count()
+    county = raw.select(F.trim("county_code").alias("c")).where("length(c) = 5").first()["c"]
+    in_county = mortgage.loan_sample(raw, "decided", county_fips=county)
+    in_state = mortgage.loan_sample(raw, "decided", state=county[:2])
+    assert 0 < in_county.count() <= in_state.count()
+
+
+def test_five_class_race_scheme(spark):
+    from panelforge.functions import codes as C
+
+    df = spark.createDataFrame([("22", "5"), ("1", "3"), (None, "21"), ("3", "1")], "e string, r string")
+    got = [r[0] for r in df.select(C.race_ethnicity_group5("e", "r")).collect()]
+    assert got == ["Non-Hispanic White", "Black", "Asian", "Other/Missing"]

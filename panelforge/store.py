@@ -54,10 +54,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or target
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are."""
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], cluster: bool = True) -> None:
+    """Replace only the partitions present in ``df``; others stay as they are.
+
+    With ``cluster`` the rows are range-partitioned by the period columns and
+    a hash of the row first. Each task then holds a contiguous slice of one
+    or two periods, so it writes one or two files instead of one per period
+    (tasks x periods small files), and a large period is still split over
+    many tasks because the hash breaks it into balanced ranges.
+    """
+    out = df
+    if cluster:
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        out = df.repartitionByRange(*[F.col(c) for c in partition_cols], spread)
     (
-        df.write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -123,7 +134,7 @@ def upsert_ledger(root: str, rows: DataFrame) -> None:
     rewriting any other entry.
     """
     cols = [f.name for f in LEDGER_SCHEMA.fields]
-    write_partitions(rows.select(*cols).coalesce(1), ledger_path(root), ["panel", "period"])
+    write_partitions(rows.select(*cols).coalesce(1), ledger_path(root), ["panel", "period"], cluster=False)
 
 
 def ledger_rows(stats: DataFrame, panel: str, columns: int) -> DataFrame:

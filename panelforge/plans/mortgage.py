@@ -181,7 +181,8 @@ def refresh_years(spark: SparkSession, raw: DataFrame, last_build: dt.datetime,
     upserted into the ledger; a rerun skips years the ledger already holds with
     the same input, so an interrupted refresh resumes where it stopped.
     """
-    ts = F.lit(last_build).cast("timestamp")
+    # Compare in the column's own timestamp type so a zone-less filing time is not shifted by the session zone.
+    ts = F.lit(last_build.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(dict(raw.dtypes)["filed_at"])
     status = raw.groupBy(_year().alias("year")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("filed_at").alias("latest_filed"),

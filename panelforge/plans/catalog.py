@@ -125,3 +125,26 @@ def file_inventory_of(
     return inv.join(chosen, "path", "left").select(
         "path", "name", "size", "modified", "sha256", "period", F.coalesce("chosen", F.lit(False)).alias("chosen")
     )
+
+
+# A file whose modification time moved by at least this many seconds counts as changed.
+MTIME_TOLERANCE_SECONDS = 2
+
+
+def pending_files(inventory: DataFrame, loaded: DataFrame, force: bool = False) -> DataFrame:
+    """Mark each inventoried file ``new``, ``changed`` or ``loaded`` against the files already built.
+
+    ``loaded`` holds (path, size, modified) of files a previous build read.
+    A file is changed when its size differs or its modification time moved
+    by two seconds or more; ``force`` marks every file for rebuilding.
+    """
+    prev = loaded.select("path", F.col("size").alias("_size"), F.col("modified").alias("_modified"))
+    j = inventory.join(prev, "path", "left")
+    moved = F.abs(F.unix_timestamp("modified") - F.unix_timestamp("_modified")) >= MTIME_TOLERANCE_SECONDS
+    status = (
+        F.when(F.col("_size").isNull(), "new")
+        .when((F.col("size") != F.col("_size")) | moved, "changed")
+        .otherwise("loaded")
+    )
+    out = j.withColumn("status", status).drop("_size", "_modified")
+    return out.withColumn("rebuild", F.lit(True) if force else F.col("status") != "loaded")

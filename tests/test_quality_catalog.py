@@ -64,3 +64,19 @@ def test_compare_to_published_differences(spark):
     pub = spark.createDataFrame([("Bank", "loans", 12.0)], "group string, statistic string, value double")
     got = quality.compare_with_published(ours, pub).first()
     assert got["difference"] == -2.0 and got["published"] == 12.0
+
+
+def test_pending_files_statuses(spark):
+    import datetime as dt
+
+    inv = spark.createDataFrame(
+        [("a", 10, dt.datetime(2024, 1, 1, 0, 0, 1)), ("b", 10, dt.datetime(2024, 1, 1, 0, 0, 5)), ("c", 11, dt.datetime(2024, 1, 1)), ("d", 1, dt.datetime(2024, 1, 1))],
+        "path string, size bigint, modified timestamp",
+    )
+    done = spark.createDataFrame(
+        [("a", 10, dt.datetime(2024, 1, 1)), ("b", 10, dt.datetime(2024, 1, 1)), ("c", 10, dt.datetime(2024, 1, 1))],
+        "path string, size bigint, modified timestamp",
+    )
+    got = {r["path"]: (r["status"], r["rebuild"]) for r in catalog.pending_files(inv, done).collect()}
+    assert got == {"a": ("loaded", False), "b": ("changed", True), "c": ("changed", True), "d": ("new", True)}
+    assert all(r["rebuild"] for r in catalog.pending_files(inv, done, force=True).collect())

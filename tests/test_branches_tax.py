@@ -14,6 +14,8 @@ QUERIES = {
     "detect_branch_transfers": branches.detect_branch_transfers,
     "openings_excluding_transfers": branches.openings_excluding_transfers,
     "deposit_rollup": branches.deposit_rollup,
+    "deposit_rollup_by_institution": branches.deposit_rollup_by_institution,
+    "deposit_rollup_by_holder": branches.deposit_rollup_by_holder,
     "market_hhi": branches.market_hhi,
     "branch_panel_coverage": branches.branch_panel_coverage,
     "loans_vs_deposits_by_county": branches.loans_vs_deposits_by_county,

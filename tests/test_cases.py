@@ -131,3 +131,14 @@ def test_five_class_race_scheme(spark):
     df = spark.createDataFrame([("22", "5"), ("1", "3"), (None, "21"), ("3", "1")], "e string, r string")
     got = [r[0] for r in df.select(C.race_ethnicity_group5("e", "r")).collect()]
     assert got == ["Non-Hispanic White", "Black", "Asian", "Other/Missing"]
+
+
+def test_system_totals_options(spark, sf_small):
+    from panelforge.plans import call_reports
+
+    raw = spark.read.parquet(f"{sf_small}/call_schedules.parquet")
+    latest = call_reports.latest_filings(raw)
+    q4 = call_reports.system_totals_of(latest, q4_only=True)
+    assert q4.where(F.month("date") != 12).count() == 0
+    big = call_reports.system_totals_of(latest, min_filers=10**9)
+    assert big.count() == 0

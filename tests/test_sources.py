@@ -120,3 +120,21 @@ def test_merge_column_parts_keeps_every_filer(spark):
     b = spark.createDataFrame([(2, 5), (3, 6)], "id int, y int")
     got = sorted(r["id"] for r in merge_column_parts([a, b], ["id"]).collect())
     assert got == [1, 2, 3]
+
+
+def test_files_with_different_headers_union_by_name(spark, tmp_path):
+    a = tmp_path / "era1.txt"
+    a.write_text("year|amount\n2005|10\n")
+    b = tmp_path / "era2.txt"
+    b.write_text("amount|year|lien\n20|2019|1\n")
+    got = text.scan_by_header(spark, [str(a), str(b)]).orderBy("year").collect()
+    assert [(r["year"], r["amount"], r["lien"]) for r in got] == [("2005", "10", None), ("2019", "20", "1")]
+
+
+def test_zip_largest_member(spark, tmp_path):
+    arc = tmp_path / "lar_2019.zip"
+    with zipfile.ZipFile(arc, "w") as zf:
+        zf.writestr("part1.txt", "x" * 10)
+        zf.writestr("part2.txt", "y" * 30)
+    got = archives.extract_zip_members(spark, [str(arc)], str(tmp_path / "out"), pick="largest").collect()
+    assert [r["member"] for r in got] == ["part2.txt"] and open(got[0]["path"]).read() == "y" * 30

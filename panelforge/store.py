@@ -54,19 +54,39 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or target
 
 
+def adaptive_enabled(spark: SparkSession) -> bool:
+    """Whether adaptive query execution re-plans shuffles at run time in this session."""
+    return str(spark.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true"
+
+
+def cluster_by_period(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Shuffle rows so each write task holds few periods and no task holds too much.
+
+    With adaptive execution this is a ``REBALANCE`` on the period columns:
+    rows hash by period, and at run time Spark splits a period whose shuffle
+    output exceeds the advisory partition size into several tasks and merges
+    small ones, so a hot period never lands in one task and no extra pass
+    over the input is needed. Without adaptive execution the rows are
+    range-partitioned by (period, row hash) instead, which costs a sampling
+    pass but still gives each task a contiguous slice of one or two periods.
+    """
+    if adaptive_enabled(df.sparkSession):
+        return df.hint("rebalance", *partition_cols)
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.repartitionByRange(*[F.col(c) for c in partition_cols], spread)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], cluster: bool = True) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
-    With ``cluster`` the rows are range-partitioned by the period columns and
-    a hash of the row first. Each task then holds a contiguous slice of one
-    or two periods, so it writes one or two files instead of one per period
-    (tasks x periods small files), and a large period is still split over
-    many tasks because the hash breaks it into balanced ranges.
+    With ``cluster`` the rows are first shuffled by period
+    (:func:`cluster_by_period`), so each task writes one or a few files
+    instead of one per period it happens to hold (tasks x periods small
+    files), and a large period is still spread over many tasks.
     """
     out = df
     if cluster:
-        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-        out = df.repartitionByRange(*[F.col(c) for c in partition_cols], spread)
+        out = cluster_by_period(df, partition_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,7 +104,13 @@ def replace_table(df: DataFrame, path: str, sort_by: list[str] | None = None) ->
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A published dataset, with its partition columns typed by ``schema`` when given."""
+    """A published dataset, with its partition columns typed by ``schema`` when given.
+
+    With a ``schema``, a dataset that was never written (an empty input has
+    no periods to publish) reads as an empty table of that schema.
+    """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -142,3 +142,9 @@ def test_system_totals_options(spark, sf_small):
     assert q4.where(F.month("date") != 12).count() == 0
     big = call_reports.system_totals_of(latest, min_filers=10**9)
     assert big.count() == 0
+
+
+def test_empty_register_builds_an_empty_panel(spark, sf_tiny, tmp_path):
+    raw = spark.read.parquet(f"{sf_tiny}/loan_applications.parquet").limit(0)
+    panel = mortgage.build_mortgage_panel(spark, raw, str(tmp_path / "pub"))
+    assert panel.columns == mortgage.MORTGAGE_PANEL_COLUMNS and panel.count() == 0

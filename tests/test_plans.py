@@ -48,3 +48,43 @@ def test_bank_panel_shuffles_once(spark, sf_small):
 def test_no_python_evaluation(spark, sf_small, query):
     plan = _plan(query(spark, sf_small))
     assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def _hot_period_rows(spark, n: int = 40_000):
+    from pyspark.sql import functions as F
+
+    # A third of the rows share one period; the rest spread over six others.
+    return spark.range(0, n, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(2020)).otherwise(F.col("id") % 6 + 2000).cast("int").alias("year"),
+        F.col("id"),
+    )
+
+
+def test_period_writes_rebalance_without_a_sampling_pass(spark):
+    from panelforge import store
+
+    plan = _plan(store.cluster_by_period(_hot_period_rows(spark), ["year"]))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "rangepartitioning" not in plan
+
+
+def test_period_writes_fall_back_to_range_partitioning_without_adaptive_execution(spark):
+    from panelforge import store
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(store.cluster_by_period(_hot_period_rows(spark), ["year"]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "rangepartitioning(year" in plan
+
+
+def test_period_writes_keep_every_row_of_a_hot_period(spark, tmp_path):
+    from panelforge import store
+
+    rows = _hot_period_rows(spark)
+    path = str(tmp_path / "panel")
+    store.write_partitions(rows, path, ["year"])
+    back = spark.read.parquet(path)
+    expected = {r["year"]: r["count"] for r in rows.groupBy("year").count().collect()}
+    assert {r["year"]: r["count"] for r in back.groupBy("year").count().collect()} == expected
+    assert back.select("id").distinct().count() == rows.count()

@@ -3,19 +3,26 @@
 Spark's ``percentile`` keeps every distinct value of a group in one hash map,
 so a continuous measure over a hot group (one year, one lender) lands whole
 in a single task. This operator instead selects order statistics from a
-global sort:
+global sort of the group's distinct values:
 
-1. Range-partition the non-null values by (group, value, random tiebreak)
-   and sort within partitions. The tiebreak spreads even a single repeated
-   value of a huge group over many tasks.
-2. Tag each row with its position inside its partition and checkpoint, so the
+1. Count each (group, value) pair. The partial aggregate runs map-side, so
+   repeated values (amounts in round thousands, rates quoted to two
+   decimals) collapse before any shuffle, and a value repeated across a
+   third of all rows becomes one row per task.
+2. Range-partition the distinct pairs by (group, value) and sort within
+   partitions; a hot group with many distinct values is spread over many
+   tasks. Tag each pair with its partition and position and checkpoint, so
    positions are fixed on any recomputation.
-3. Count rows per (partition, group); a running sum over partitions gives
-   each group's rank offset in every partition. This table has about one row
-   per group plus one per partition.
-4. Turn each wanted rank (the two order statistics around ``p * (n - 1)``)
-   into a (partition, position) address, fetch those rows with an equi-join,
-   and interpolate linearly, as ``percentile``/``quantile_cont`` do.
+3. Sum the counts per (partition, group); a running sum over partitions
+   gives each group's rank offset in every partition. This table has about
+   one row per group plus one per partition.
+4. Each wanted rank (the two order statistics around ``p * (n - 1)``) falls
+   in one (partition, group) run. Only those runs are fetched: the target
+   list is small (a few rows per group), so adaptive execution broadcasts it
+   once its measured size is known, and a running sum of counts inside
+   each run, bounded by one partition, finds the pair whose count covers the
+   rank. Values are interpolated linearly, as ``percentile`` and
+   ``quantile_cont`` do.
 """
 
 from __future__ import annotations
@@ -26,7 +33,6 @@ from pyspark.sql import functions as F
 from panelforge import store
 
 _LOCAL_BITS = 33
-_TIEBREAK_SEED = 7
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> F.Column:
@@ -42,30 +48,30 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
     ``probs`` maps output column names to probabilities in [0, 1]. Values are
     interpolated linearly between the order statistics around
     ``p * (n - 1)``, matching Spark's ``percentile`` and DuckDB's
-    ``quantile_cont``.
+    ``quantile_cont``. Repeated rows count as often as they occur.
     """
     spark = df.sparkSession
     store.checkpoint_root(spark)
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    vals = vals.withColumn("_tb", F.rand(_TIEBREAK_SEED))
-    order = [*group_cols, "_v", "_tb"]
-    ordered = vals.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    order = [*group_cols, "_v"]
+    ordered = counted.repartitionByRange(*order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
     tagged = ordered.select(
         *group_cols,
         "_v",
+        "_w",
         F.shiftright(mid, _LOCAL_BITS).alias("_pid"),
         mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_loc"),
     ).checkpoint(eager=True)
 
-    runs = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_c"), F.min("_loc").alias("_first"))
+    runs = tagged.groupBy("_pid", *group_cols).agg(F.sum("_w").alias("_c"))
     by_group = Window.partitionBy(*group_cols).orderBy("_pid")
     whole_group = Window.partitionBy(*group_cols)
     runs = runs.select(
         *group_cols,
         "_pid",
         "_c",
-        "_first",
         (F.sum("_c").over(by_group) - F.col("_c")).alias("_offset"),
         F.sum("_c").over(whole_group).alias("_n"),
     )
@@ -103,9 +109,24 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         F.col("t._frac").alias("_frac"),
         F.col("t._side").alias("_side"),
         F.col("r._pid").alias("_pid"),
-        (F.col("r._first") + F.col("t._rank") - F.col("r._offset")).alias("_loc"),
+        (F.col("t._rank") - F.col("r._offset")).alias("_res"),
     )
-    picked = located.join(tagged.select("_pid", "_loc", "_v"), ["_pid", "_loc"])
+
+    wanted = located.alias("l")
+    rows = tagged.alias("x")
+    fetched = rows.join(wanted, (F.col("x._pid") == F.col("l._pid")) & _null_safe_on(rows, wanted, group_cols)).select(
+        *[F.col(f"l.{c}").alias(c) for c in group_cols],
+        F.col("l._name").alias("_name"),
+        F.col("l._frac").alias("_frac"),
+        F.col("l._side").alias("_side"),
+        F.col("l._res").alias("_res"),
+        F.col("x._loc").alias("_loc"),
+        F.col("x._v").alias("_v"),
+        F.col("x._w").alias("_w"),
+    )
+    within_run = Window.partitionBy(*group_cols, "_name", "_side").orderBy("_loc").rowsBetween(Window.unboundedPreceding, 0)
+    cum = F.sum("_w").over(within_run)
+    picked = fetched.withColumn("_cum", cum).where((F.col("_cum") - F.col("_w") <= F.col("_res")) & (F.col("_res") < F.col("_cum")))
     per_name = picked.groupBy(*group_cols, "_name").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from panelforge import store
@@ -148,3 +150,24 @@ def test_empty_register_builds_an_empty_panel(spark, sf_tiny, tmp_path):
     raw = spark.read.parquet(f"{sf_tiny}/loan_applications.parquet").limit(0)
     panel = mortgage.build_mortgage_panel(spark, raw, str(tmp_path / "pub"))
     assert panel.columns == mortgage.MORTGAGE_PANEL_COLUMNS and panel.count() == 0
+
+
+def test_exact_quantiles_with_heavy_repeats_and_null_groups(spark):
+    import random
+
+    rnd = random.Random(3)
+    # One value repeated across a third of the rows, a null group and a single-row group.
+    rows = [("hot", 7.0)] * 300 + [("hot", float(rnd.randint(0, 50))) for _ in range(600)]
+    rows += [(None, float(v)) for v in (5, 1, 1, 9)] + [("one", 2.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["q1"], r["med"], r["p99"]) for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "p99": 0.99}).collect()}
+
+    def brute(vals, p):
+        s = sorted(vals)
+        pos = p * (len(s) - 1)
+        lo, hi = int(pos // 1), -int(-pos // 1)
+        return s[lo] + (s[hi] - s[lo]) * (pos - lo)
+
+    for g in ("hot", None, "one"):
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == pytest.approx((brute(vals, 0.25), brute(vals, 0.5), brute(vals, 0.99)))

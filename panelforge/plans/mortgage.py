@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from panelforge import store
 from panelforge.functions import codes as C
 from panelforge.functions import parse as P
+from panelforge.operators.joins import broadcast_if_small
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.sources.tables import read_table
 
@@ -449,16 +450,21 @@ def _with_lender_type(df: DataFrame, year: F.Column, fintech: DataFrame | None)
     base = C.lender_type("agency_code")
     if fintech is None:
         return df.withColumn("lender_type", base)
-    ft = fintech.select(
-        C.padded_respondent("respondent_id").alias("_ft_rid"),
-        P.to_int(F.col("agency").cast("string")).alias("_ft_agency"),
-        F.col("first_year").cast("int").alias("_ft_year"),
+    # One row per lender (its earliest adoption year), so a repeated list entry never duplicates loans.
+    ft = (
+        fintech.select(
+            C.padded_respondent("respondent_id").alias("_ft_rid"),
+            P.to_int(F.col("agency").cast("string")).alias("_ft_agency"),
+            F.col("first_year").cast("int").alias("_ft_year"),
+        )
+        .groupBy("_ft_rid", "_ft_agency")
+        .agg(F.min("_ft_year").alias("_ft_year"))
     )
     keyed = df.withColumn("_rid", C.padded_respondent("respondent_id")).withColumn(
         "_agency", P.to_int(F.col("agency_code"))
     )
     joined = keyed.join(
-        F.broadcast(ft), (F.col("_rid") == F.col("_ft_rid")) & (F.col("_agency") == F.col("_ft_agency")), "left"
+        broadcast_if_small(ft), (F.col("_rid") == F.col("_ft_rid")) & (F.col("_agency") == F.col("_ft_agency")), "left"
     )
     return joined.withColumn(
         "lender_type", F.when(F.col("_ft_year").isNotNull() & (year >= F.col("_ft_year")), "FinTech").otherwise(base)

@@ -171,3 +171,21 @@ def test_exact_quantiles_with_heavy_repeats_and_null_groups(spark):
     for g in ("hot", None, "one"):
         vals = [v for k, v in rows if k == g]
         assert got[g] == pytest.approx((brute(vals, 0.25), brute(vals, 0.5), brute(vals, 0.99)))
+
+
+def test_fintech_list_repeats_do_not_duplicate_loans(spark):
+    cols = "activity_year string, action_taken string, loan_purpose string, agency_code string, respondent_id string"
+    raw = spark.createDataFrame(
+        [
+            ("2012", "1", "1", "7", "123"),
+            ("2015", "1", "3", "7", "123"),
+            ("2015", "3", "1", "1", "555"),
+            ("2016", "2", "1", "9", "777"),
+        ],
+        cols,
+    )
+    # Made-up adoption list for the test: lender 123 listed twice, adopting from 2014.
+    fintech = spark.createDataFrame([("123", 7, 2014), ("0000000123", 7, 2016)], "respondent_id string, agency int, first_year int")
+    got = {(r["lender_type"], r["action_taken"]): r["n"] for r in mortgage.outcome_shares_of(raw, fintech).collect()}
+    assert got[("All", 1)] == 2 and got[("FinTech", 1)] == 1 and got[("Nonbank_NonFT", 1)] == 1
+    assert got[("Bank", 3)] == 1 and got[("Bank", 2)] == 1

@@ -216,7 +216,9 @@ def weighted_rate_by_state(quotes: DataFrame, setters: DataFrame, year: int) ->
     """Deposit-weighted mean APY by state and product in ``year``.
 
     Quotes are first averaged per (setter, product), so each branch counts
-    once per product; both sides are reduced before the join.
+    once per product. Branches are summed per (setter, state) before the
+    join, since a setter's rate applies to all its branches alike: a setter
+    covering a third of all branches then joins as a handful of rows.
     """
     avg = (
         _numeric_apy(quotes.where(_year() == year))
@@ -226,9 +228,10 @@ def weighted_rate_by_state(quotes: DataFrame, setters: DataFrame, year: int) ->
     br = setters.where(F.col("rssd_id").isNotNull() & F.col("branch_deposits").isNotNull()).select(
         "acct_nbr_rt", "state", F.col("branch_deposits").cast("double").alias("dep")
     )
-    j = br.join(avg, "acct_nbr_rt")
+    per_setter = br.groupBy("acct_nbr_rt", "state").agg(F.count(F.lit(1)).alias("n"), F.sum("dep").alias("dep"))
+    j = per_setter.join(avg, "acct_nbr_rt")
     agg = j.groupBy("state", "prd_typ_join").agg(
-        F.count(F.lit(1)).alias("branches"), F.sum(F.col("dep") * F.col("apy")).alias("num"), F.sum("dep").alias("den")
+        F.sum("n").alias("branches"), F.sum(F.col("dep") * F.col("apy")).alias("num"), F.sum("dep").alias("den")
     )
     return agg.select("state", "prd_typ_join", "branches", F.try_divide(F.col("num"), F.nullif(F.col("den"), F.lit(0.0))).alias("weighted_apy"))
 

@@ -115,6 +115,34 @@ def link_loans(loans: DataFrame, xw: DataFrame) -> DataFrame:
     return joined.withColumn("matched", F.coalesce(F.col("_hit"), F.lit(False))).drop("year", "kind", "key", "_hit")
 
 
+def link_lender_totals(loans: DataFrame, xw: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
+    """Per (year, link kind, link key) totals of ``measures``, with the lender identity attached.
+
+    For queries that only need sums per lender: loans are aggregated by their
+    link key first (partial aggregation runs map-side), so the crosswalk
+    join sees one row per lender key instead of one per application, and a
+    lender holding a third of all applications is a single row whether or
+    not the crosswalk fits a broadcast. ``measures`` must be aggregates that
+    can be summed again (counts and sums).
+    """
+    year = C.activity_year("activity_year")
+    kind, key = loan_link_key(year)
+    totals = (
+        loans.withColumn("_year", year)
+        .withColumn("_kind", kind)
+        .withColumn("_key", key)
+        .groupBy("_year", "_kind", "_key")
+        .agg(*[agg.alias(name) for name, agg in measures.items()])
+    )
+    dim = broadcast_if_small(crosswalk_keys(xw).withColumn("_hit", F.lit(True)))
+    joined = totals.join(
+        dim,
+        (totals["_year"] == dim["year"]) & (totals["_kind"] == dim["kind"]) & (totals["_key"] == dim["key"]),
+        "left",
+    )
+    return joined.withColumn("matched", F.coalesce(F.col("_hit"), F.lit(False))).drop("year", "kind", "key", "_hit")
+
+
 def link_loans_to_lenders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every application with its lender's RSSD, parent, top holder and name."""
     loans = read_table(spark, sf_dir, LOANS, ["activity_year", "lei", "respondent_id", "agency_code"])
@@ -135,9 +163,9 @@ def lender_link_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of applications linked to a crosswalk lender per year, graded against the floor."""
     loans = read_table(spark, sf_dir, LOANS, ["activity_year", "lei", "respondent_id", "agency_code"])
     xw = read_table(spark, sf_dir, CROSSWALK)
-    linked = link_loans(loans, xw)
+    linked = link_lender_totals(loans, xw, {"_n": F.count(F.lit(1))})
     agg = linked.groupBy(F.col("_year").alias("year")).agg(
-        F.count(F.lit(1)).alias("loans"), F.count_if("matched").alias("matched")
+        F.sum("_n").alias("loans"), F.coalesce(F.sum(F.when(F.col("matched"), F.col("_n"))), F.lit(0)).alias("matched")
     )
     floor = F.when(F.col("year") >= C.MODERN_LAYOUT_YEAR, LINK_FLOOR_LEI).otherwise(LINK_FLOOR_LEGACY)
     pct = F.col("matched") * 100.0 / F.col("loans")
@@ -157,22 +185,18 @@ def holder_lending_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark, sf_dir, LOANS, ["activity_year", "lei", "respondent_id", "agency_code", "action_taken", "loan_amount"]
     ).where(P.to_int("action_taken") == 1)
     xw = read_table(spark, sf_dir, CROSSWALK)
-    linked = link_loans(loans, xw)
+    usd = C.loan_amount_usd(C.activity_year("activity_year"), "loan_amount")
+    linked = link_lender_totals(loans, xw, {"_n": F.count(F.lit(1)), "_usd": F.sum(usd)})
     holder = F.coalesce("top_holder_rssd", "rssd_id")
     lender_id = F.when(
         F.col("matched"), F.to_json(F.struct("xw_respondent_id", "xw_agency", "xw_lei", "rssd_id"))
     )
     return (
-        linked.select(
-            F.col("_year").alias("year"),
-            holder.alias("holder"),
-            C.loan_amount_usd(F.col("_year"), "loan_amount").alias("usd"),
-            lender_id.alias("lender"),
-        )
+        linked.select(F.col("_year").alias("year"), holder.alias("holder"), "_n", "_usd", lender_id.alias("lender"))
         .groupBy("year", "holder")
         .agg(
-            F.count(F.lit(1)).alias("loans"),
-            F.coalesce(F.sum("usd"), F.lit(0.0)).alias("volume_usd"),
+            F.sum("_n").alias("loans"),
+            F.coalesce(F.sum("_usd"), F.lit(0.0)).alias("volume_usd"),
             F.count_distinct("lender").alias("lenders"),
         )
     )

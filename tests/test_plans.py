@@ -88,3 +88,11 @@ def test_period_writes_keep_every_row_of_a_hot_period(spark, tmp_path):
     expected = {r["year"]: r["count"] for r in rows.groupBy("year").count().collect()}
     assert {r["year"]: r["count"] for r in back.groupBy("year").count().collect()} == expected
     assert back.select("id").distinct().count() == rows.count()
+
+
+@pytest.mark.parametrize("query", [lenders.lender_link_rate, lenders.holder_lending_rollup])
+def test_lender_rollups_join_one_row_per_lender_key(spark, sf_small, query):
+    lines = _plan(query(spark, sf_small)).splitlines()
+    join_at = next(i for i, line in enumerate(lines) if "HashJoin" in line or "SortMergeJoin" in line)
+    streamed = next(line for line in lines[join_at + 1 :] if "HashAggregate" in line or "Scan" in line)
+    assert "HashAggregate(keys=[_year" in streamed and "_key" in streamed

@@ -1,7 +1,8 @@
 """Archives and spreadsheets: ZIP members, xlsx workbooks and report-style sheet rows.
 
 Archives and workbooks are opened inside tasks (standard-library ``zipfile``
-and XML), one file per task, and only a file list reaches the driver. Member
+and XML over Arrow's file systems, so local, HDFS and object-store paths all
+work), one file per task, and only a file list reaches the driver. Member
 files are streamed to a shared folder so the text readers can parse them in
 parallel; workbook cells come out as one row per sheet row with an array of
 cell texts, which Spark then reshapes.
@@ -9,7 +10,7 @@ cell texts, which Spark then reshapes.
 
 from __future__ import annotations
 
-import os
+import posixpath
 import re
 import shutil
 import zipfile
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,17 +49,20 @@ def extract_zip_members(spark: SparkSession, archives: list[str], out_dir: str,
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out_fs, out_root = pafs.FileSystem.from_uri(out_dir)
         for batch in batches:
             for archive in batch["archive"]:
                 rows = []
-                with zipfile.ZipFile(archive) as zf:
+                in_fs, in_path = pafs.FileSystem.from_uri(archive)
+                stem = posixpath.splitext(posixpath.basename(in_path))[0]
+                target_dir = posixpath.join(out_root, stem)
+                with in_fs.open_input_file(in_path) as raw, zipfile.ZipFile(raw) as zf:
                     for m in _pick(zf.infolist(), pick):
-                        target_dir = os.path.join(out_dir, os.path.splitext(os.path.basename(archive))[0])
-                        os.makedirs(target_dir, exist_ok=True)
-                        target = os.path.join(target_dir, os.path.basename(m.filename))
-                        with zf.open(m) as src, open(target, "wb") as dst:
+                        out_fs.create_dir(target_dir, recursive=True)
+                        target = posixpath.join(target_dir, posixpath.basename(m.filename))
+                        with zf.open(m) as src, out_fs.open_output_stream(target) as dst:
                             shutil.copyfileobj(src, dst, 1 << 20)
-                        rows.append((archive, m.filename, target, m.file_size))
+                        rows.append((archive, m.filename, posixpath.join(out_dir.rstrip("/"), stem, posixpath.basename(m.filename)), m.file_size))
                 yield pd.DataFrame(rows, columns=["archive", "member", "path", "size"])
 
     files = spark.createDataFrame([(a,) for a in archives], "archive string").repartition(max(1, len(archives)))
@@ -73,7 +78,8 @@ def _col_index(ref: str) -> int:
 
 
 def _sheet_rows(path: str, sheet: int) -> list[tuple[int, list[str | None]]]:
-    with zipfile.ZipFile(path) as zf:
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    with filesystem.open_input_file(inner) as raw, zipfile.ZipFile(raw) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
             root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
@@ -109,7 +115,7 @@ def scan_workbooks(spark: SparkSession, paths: list[str], sheet: int = 0) -> Dat
             for p in batch["file"]:
                 try:
                     rows = _sheet_rows(p, sheet)
-                except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, OSError):
+                except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, OSError, ValueError):
                     continue
                 yield pd.DataFrame({"file": [p] * len(rows), "row": [r for r, _ in rows], "cells": [c for _, c in rows]})
 

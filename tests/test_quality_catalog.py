@@ -59,6 +59,28 @@ def test_file_inventory_picks_largest_per_period(spark, tmp_path):
     assert inv[inv.name == "readme.txt"]["period"].isna().all()
 
 
+def test_file_checksums_stream_files_larger_than_a_chunk(spark, tmp_path):
+    import hashlib
+    import random
+
+    from panelforge.sources import text
+
+    rnd = random.Random(11)
+    # Made-up file contents for the test: one spanning several read chunks, one empty, one tiny.
+    files = {
+        "big_2019.dat": bytes(rnd.getrandbits(8) for _ in range(2 * text.HASH_CHUNK_BYTES + 12345)),
+        "empty_2020.dat": b"",
+        "tiny_2021.dat": b"abc",
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    (tmp_path / "_SUCCESS").write_bytes(b"")
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "_temporary" / "part_2022.dat").write_bytes(b"unfinished")
+    got = {r["name"]: r["sha256"] for r in text.file_inventory(spark, str(tmp_path)).collect()}
+    assert got == {name: hashlib.sha256(data).hexdigest() for name, data in files.items()}
+
+
 def test_compare_to_published_differences(spark):
     ours = spark.createDataFrame([("Bank", "loans", 10.0)], "group string, statistic string, value double")
     pub = spark.createDataFrame([("Bank", "loans", 12.0)], "group string, statistic string, value double")

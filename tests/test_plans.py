@@ -96,3 +96,25 @@ def test_lender_rollups_join_one_row_per_lender_key(spark, sf_small, query):
     join_at = next(i for i, line in enumerate(lines) if "HashJoin" in line or "SortMergeJoin" in line)
     streamed = next(line for line in lines[join_at + 1 :] if "HashAggregate" in line or "Scan" in line)
     assert "HashAggregate(keys=[_year" in streamed and "_key" in streamed
+
+
+def test_exact_quantiles_count_values_before_sorting(spark):
+    from pyspark.sql import functions as F
+
+    from panelforge.operators.quantiles import exact_quantiles
+
+    rows = spark.range(0, 5000, numPartitions=4).select((F.col("id") % 3).alias("g"), (F.col("id") % 50).cast("double").alias("v"))
+    captured = {}
+    original = type(rows).checkpoint
+
+    def spy(self, eager=True):
+        captured["plan"] = self._jdf.queryExecution().executedPlan().toString()
+        return original(self, eager)
+
+    type(rows).checkpoint = spy
+    try:
+        exact_quantiles(rows, ["g"], "v", {"median": 0.5}).collect()
+    finally:
+        type(rows).checkpoint = original
+    plan = captured["plan"]
+    assert plan.index("rangepartitioning") < plan.index("HashAggregate(keys=[g") and "partial_count" in plan

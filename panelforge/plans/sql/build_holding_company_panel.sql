@@ -1,7 +1,9 @@
 -- Holding-company quarter panel: consolidated filers, concepts and quarterly flows.
 WITH h AS (
   SELECT * EXCLUDE (rn_) FROM (
-    SELECT *, row_number() OVER (PARTITION BY rssd9001, rssd9999 ORDER BY TRY_CAST(trim(bhck2170) AS DOUBLE) DESC) AS rn_
+    SELECT *, row_number() OVER (PARTITION BY rssd9001, rssd9999 ORDER BY TRY_CAST(trim(bhck2170) AS DOUBLE) DESC,
+      -- equal assets: larger remaining values win, column by column, NULL losing
+      bhck2170 DESC NULLS LAST, bhck3210 DESC NULLS LAST, bhckg105 DESC NULLS LAST, bhck2122 DESC NULLS LAST, bhck2123 DESC NULLS LAST, bhdm6631 DESC NULLS LAST, bhdm6636 DESC NULLS LAST, bhfn6631 DESC NULLS LAST, bhfn6636 DESC NULLS LAST, bhck4107 DESC NULLS LAST, bhck4073 DESC NULLS LAST, bhck4074 DESC NULLS LAST, bhck4340 DESC NULLS LAST, bhbc4340 DESC NULLS LAST, bhck4230 DESC NULLS LAST) AS rn_
     FROM (SELECT DISTINCT * FROM holding_filings WHERE TRY_CAST(trim(bhck2170) AS DOUBLE) IS NOT NULL)
   ) WHERE rn_ = 1
 ), v AS (

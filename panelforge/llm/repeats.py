@@ -135,9 +135,15 @@ def _cut_passages(window: int):
                 for start, n, anchor in sorted(zip(*columns)):
                     passage = data[start : start + n + window - 1].to_pybytes()
                     name = hash(passage)
-                    passages.append(None if name in sent else passage)
+                    if name in sent:
+                        if passages and passages[-1] is None and doc[-1] == i and first[-1] + count[-1] == start:
+                            count[-1] += n
+                            continue
+                        # Needs no comparison, so it may go to any task.
+                        passage, anchor = None, hash((key, start)) >> 1
                     sent.add(name)
                     anchors.append(anchor)
+                    passages.append(passage)
                     doc.append(i)
                     first.append(start)
                     count.append(n)

@@ -61,7 +61,8 @@ def _find_anchors(window: int):
     """Runs of windows with one anchor: ``anchor``, document, first window and number of windows.
 
     A window that starts with its anchor is the last of its run, so every run has its own
-    occurrence of the anchor even where a text repeats within a few bytes.
+    occurrence of the anchor even where a text repeats within a few bytes. ``state`` is 0 for
+    an anchor that is alone in the task's batch, else 1 for its first run and 2 for the others.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +79,9 @@ def _find_anchors(window: int):
                 starts = np.flatnonzero(new)
                 if len(starts) == 0:
                     continue
+                _, lead, same, times = np.unique(anchors[starts], return_index=True, return_inverse=True, return_counts=True)
+                state = np.minimum(times[same] - 1, 1)
+                state[lead[same] != np.arange(len(starts))] = 2
                 doc = doc[starts]
                 ends = np.minimum(np.append(starts[1:], len(anchors)), rows[doc + 1] - window + 1)
                 yield pa.RecordBatch.from_arrays(
@@ -87,24 +91,31 @@ def _find_anchors(window: int):
                         batch.column("text_key").take(pa.array(doc)),
                         pa.array(starts - rows[doc], pa.int32()),
                         pa.array(ends - starts, pa.int32()),
+                        pa.array(state, pa.int32()),
                     ],
-                    ["anchor", "id", "text_key", "start", "n"],
+                    ["anchor", "id", "text_key", "start", "n", "state"],
                 )
 
     return run
 
 
 def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows, sorted by anchor, whose anchor another row has too."""
+    """Rows, sorted by anchor, whose anchor another row has too.
+
+    Rows in state 2 are known to have company, so they may be anywhere and are not compared.
+    """
     held, before = None, None
-    for batch in batches:
+    for whole in batches:
+        known = whole.column("state").to_numpy() == 2
+        yield whole.filter(pa.array(known))
+        batch = whole.filter(pa.array(~known))
         if batch.num_rows == 0:
             continue
         if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         anchor = batch.column("anchor").to_numpy()
         same = anchor[1:] == anchor[:-1]
-        again = np.zeros(len(anchor), bool)
+        again = batch.column("state").to_numpy() == 1
         again[1:] |= same
         again[:-1] |= same
         again[0] |= before is not None and before == anchor[0]
@@ -182,7 +193,6 @@ def _find_repeats(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, current = np.zeros(0, np.uint64), None
         for whole in batches:
-            anchor = whole.column("anchor").to_numpy()
             known = np.flatnonzero(whole.column("passage").is_null().to_numpy(zero_copy_only=False))
             if len(known):
                 yield spans(whole, known, np.zeros(len(known), np.int64), whole.column("n").to_numpy()[known])
@@ -276,10 +286,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             "text",
         )
         .where(F.octet_length("text") >= window)
-        .mapInArrow(_find_anchors(window), place)
-        .repartition("anchor")
+        .mapInArrow(_find_anchors(window), place + ", state int")
+        .repartition(F.when(F.col("state") == 2, F.xxhash64("id", "start")).otherwise(F.col("anchor")))
         .sortWithinPartitions("anchor")
-        .mapInArrow(_recurring, place)
+        .mapInArrow(_recurring, place + ", state int")
         .groupBy("id", "text_key")
         .agg(F.collect_set(F.struct("start", "n", "anchor")).alias("runs"))
     )

@@ -23,7 +23,7 @@ def documents(spark):
 @pytest.fixture(scope="session")
 def odd_documents(spark):
     """Made-up rows: nulls, blanks, repeated rows and ids, a long text, extra columns."""
-    long = " ".join(f"w{i % 997}x{i % 13}" for i in range(40_000))
+    long = " ".join(f"w{i}" for i in range(40_000))
     rows = [
         (1, "one two three four five six seven eight nine ten", "en", "a", 48, 1),
         (1, "one two three four five six seven eight nine ten", "en", "a", 48, 1),

@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 
 from panelforge import store
 from panelforge.functions import parse as P
-from panelforge.operators.joins import broadcast_if_small
-
-# A closure deeper than this many edges means corrupt input rather than a real chain.
-MAX_DEPTH = 256
 
 
 def first_quarter_on_or_after(d: Column) -> Column:
@@ -67,22 +63,20 @@ def edges_at_quarter_ends(edges: DataFrame, dates: DataFrame) -> DataFrame:
     """Distinct (parent, child, date) for edges active at each quarter-end of ``dates``.
 
     ``edges`` has ``parent``, ``child``, ``start``, ``end``; ``dates`` has one
-    ``date`` column of quarter-ends (at most one row per quarter, so it is
-    small and broadcast after a size check).
+    ``date`` column of quarter-ends.
     """
     bounds = dates.agg(F.min(P.quarter_number("date")).alias("lo"), F.max(P.quarter_number("date")).alias("hi")).first()
     if bounds["lo"] is None:
         return edges.sparkSession.createDataFrame([], "parent bigint, child bigint, date date")
     expanded = expand_to_quarter_ends(edges, F.col("start"), F.col("end"), bounds["lo"], bounds["hi"])
-    wanted = broadcast_if_small(dates.select("date").distinct())
-    return expanded.join(wanted, "date", "left_semi").select("parent", "child", "date").distinct()
+    return expanded.join(dates.select("date").distinct(), "date", "left_semi").select("parent", "child", "date").distinct()
 
 
 def transitive_closure(edges_at: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every (root, date, subsidiary) reachable from a seed (root, date), with the fewest edges as depth.
 
-    A root is its own subsidiary only through a cycle. Raises if the chain is
-    deeper than :data:`MAX_DEPTH`, which only corrupt input produces.
+    A root is its own subsidiary only through a cycle. Chains may have any
+    length: the visited set ends every cycle.
     """
     store.checkpoint_root(edges_at.sparkSession)
     e = edges_at.select("parent", "child", "date")
@@ -109,8 +103,6 @@ def transitive_closure(edges_at: DataFrame, seeds: DataFrame) -> DataFrame:
         if step.isEmpty():
             break
         depth += 1
-        if depth > MAX_DEPTH:
-            raise ValueError(f"ownership chain deeper than {MAX_DEPTH} edges; check the edge table")
         visited = visited.unionByName(step)
         frontier = step
     return visited

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order_col``.
 
-    Implemented as a hash aggregate of ``max(struct(order_col, other cols))``
-    rather than a ranked window: no sort, partial aggregation before the
-    shuffle, and a deterministic winner when distinct rows tie on
-    ``order_col`` (the largest remaining values win). Exact repeats collapse.
+    Implemented as ``max(struct(order_col, other cols))`` rather than a ranked
+    window, so every task reduces its rows before the shuffle. Where rows hold
+    text, Spark sorts them within each task for it. Distinct rows that tie on
+    ``order_col`` have a fixed winner (the largest remaining values). Exact
+    repeats collapse.
     """
     others = [c for c in df.columns if c not in keys and c != order_col]
     packed = F.struct(F.col(order_col).alias("__o"), *[F.col(c) for c in others])

@@ -188,7 +188,10 @@ def net_interest_margin(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def system_totals_of(latest: DataFrame, q4_only: bool = False, min_filers: int = 0) -> DataFrame:
-    """Filers and summed assets, deposits and equity per quarter and filing type."""
+    """Filers and summed assets, deposits and equity per quarter and filing type.
+
+    ``min_filers`` drops whole quarters with fewer filers, whatever their filing types.
+    """
     valued = latest.select(
         "idrssd",
         _date(),
@@ -205,7 +208,10 @@ def system_totals_of(latest: DataFrame, q4_only: bool = False, min_filers: int =
         F.sum("deposits").alias("deposits"),
         F.sum("equity").alias("equity"),
     )
-    return out.where(F.col("filers") >= min_filers) if min_filers else out
+    if not min_filers:
+        return out
+    every = F.sum("filers").over(Window.partitionBy("date"))
+    return out.withColumn("_all", every).where(F.col("_all") >= min_filers).drop("_all")
 
 
 def system_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -285,22 +291,34 @@ def latest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 AMENDMENT_COLUMNS = ["idrssd", "report_date", "loaded_at", "riad4340", "rcon2170", "versions"]
 
 
-def amendments_batch(raw: DataFrame) -> DataFrame:
-    """Latest filing per bank-quarter with ``versions``, the number of distinct filings of that key."""
-    distinct = raw.distinct()
-    versions = distinct.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("versions"))
-    return latest_filings(distinct).join(versions, KEYS)
+def _with_filings(raw: DataFrame) -> DataFrame:
+    """Latest filing per bank-quarter with ``filings``, a hash of each distinct filing of that key."""
+    filing = F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns])
+    filings = raw.groupBy(*KEYS).agg(F.collect_set(filing).alias("filings"))
+    return latest_filings(raw.distinct()).join(filings, KEYS)
+
+
+def merge_filings(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Both tables as one, each bank-quarter with its latest filing and the hashes of all of them."""
+    both = stored.unionByName(batch)
+    filings = both.groupBy(*KEYS).agg(F.array_distinct(F.flatten(F.collect_list("filings"))).alias("filings"))
+    return latest_filings(both.drop("filings")).join(filings, KEYS)
 
 
 def apply_amendments(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
-    """Upsert the latest filing of each bank-quarter of ``raw`` into the stored schedule table."""
-    return store.upsert_by_key(spark, table_path, amendments_batch(raw), KEYS)
+    """Merge the filings of ``raw`` into the stored schedule table and return it.
+
+    A stored filing is replaced only by one loaded later, so batches may arrive in any
+    order and more than once. ``versions`` counts the distinct filings of all batches.
+    """
+    table = store.upsert_by_key(spark, table_path, _with_filings(raw), KEYS, merge_filings)
+    return table.withColumn("versions", F.size("filings").cast("bigint")).drop("filings")
 
 
 def apply_call_report_amendments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored schedule table after merging every filing under ``sf_dir``, one row per bank-quarter."""
     raw = read_table(spark, sf_dir, CALL)
-    stored = apply_amendments(spark, raw, store.output_root(spark, sf_dir) + "/call_schedules_current")
+    stored = apply_amendments(spark, raw, store.output_root(spark, sf_dir) + "/call_schedules_latest")
     return stored.select(*AMENDMENT_COLUMNS)
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from panelforge import store
 from panelforge.functions import codes as C
 from panelforge.functions import parse as P
-from panelforge.operators.joins import broadcast_if_small
 from panelforge.sources.tables import read_table
 
 CROSSWALK = "lender_crosswalk"
@@ -106,7 +105,6 @@ def link_loans(loans: DataFrame, xw: DataFrame) -> DataFrame:
     kind, key = loan_link_key(year)
     keyed = loans.withColumn("_year", year).withColumn("_kind", kind).withColumn("_key", key)
     dim = crosswalk_keys(xw).withColumn("_hit", F.lit(True))
-    dim = broadcast_if_small(dim)
     joined = keyed.join(
         dim,
         (keyed["_year"] == dim["year"]) & (keyed["_kind"] == dim["kind"]) & (keyed["_key"] == dim["key"]),
@@ -134,7 +132,7 @@ def link_lender_totals(loans: DataFrame, xw: DataFrame, measures: dict[str, F.Co
         .groupBy("_year", "_kind", "_key")
         .agg(*[agg.alias(name) for name, agg in measures.items()])
     )
-    dim = broadcast_if_small(crosswalk_keys(xw).withColumn("_hit", F.lit(True)))
+    dim = crosswalk_keys(xw).withColumn("_hit", F.lit(True))
     joined = totals.join(
         dim,
         (totals["_year"] == dim["year"]) & (totals["_kind"] == dim["kind"]) & (totals["_key"] == dim["key"]),
@@ -205,21 +203,27 @@ def holder_lending_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def market_share_rank(loans: DataFrame, xw: DataFrame, year: int, k: int = 20) -> DataFrame:
     """Lenders ranked by originated dollars in ``year``; ties share the smaller rank and are all kept.
 
-    Volumes are aggregated per lender first. The k-th largest volume comes
+    Volumes are aggregated per lender id before the crosswalk is joined; a
+    lender is named after its matching row with the smallest ``rssd_id``. The k-th largest volume comes
     from a bounded top-k (``limit``), so only lenders at or above it (k plus
     ties) are ever ranked together; the year total is one global sum.
     """
     y = C.activity_year("activity_year")
+    ids = ["activity_year", "lei", "respondent_id", "agency_code"]
     orig = loans.where((y == year) & (P.to_int("action_taken") == 1))
-    linked = link_loans(orig, xw)
+    sums = orig.groupBy(*ids).agg(F.sum(C.loan_amount_usd(y, "loan_amount")).alias("usd"))
+    linked = link_loans(sums, xw)
     lkey = C.lender_key(F.col("_year"), F.trim("lei"), "respondent_id", "agency_code")
     per = linked.select(
         lkey.alias("lender_key"),
-        F.col("respondent_name").alias("xw_name"),
-        C.loan_amount_usd(F.col("_year"), "loan_amount").alias("usd"),
+        F.when(
+            F.col("respondent_name").isNotNull(),
+            F.struct(F.col("rssd_id").isNull().alias("no_id"), "rssd_id", "respondent_name"),
+        ).alias("named"),
+        "usd",
     )
     by_lender = per.groupBy("lender_key").agg(
-        F.coalesce(F.sum("usd"), F.lit(0.0)).alias("volume_usd"), F.min("xw_name").alias("xw_name")
+        F.coalesce(F.sum("usd"), F.lit(0.0)).alias("volume_usd"), F.min("named")["respondent_name"].alias("xw_name")
     ).cache()
     total = by_lender.agg(F.sum("volume_usd")).first()[0]
     top = by_lender.orderBy(F.col("volume_usd").desc()).limit(k).agg(F.min("volume_usd")).first()[0]

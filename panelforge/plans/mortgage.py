@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from panelforge import store
 from panelforge.functions import codes as C
 from panelforge.functions import parse as P
-from panelforge.operators.joins import broadcast_if_small
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.sources.tables import read_table
 
@@ -139,23 +138,35 @@ def pending_years(spark: SparkSession, raw: DataFrame, out_root: str, force: boo
     )
 
 
-def publish_loan_years(spark: SparkSession, raw: DataFrame, todo: DataFrame, out_root: str) -> list[int | None]:
-    """Rewrite the panel partitions of the years in ``todo`` and record them in the ledger."""
+def publish_loan_years(
+    spark: SparkSession, raw: DataFrame, todo: DataFrame, out_root: str, at_once: int | None = None
+) -> list[int | None]:
+    """Rewrite the panel partitions of the years in ``todo`` and record them in the ledger.
+
+    ``at_once`` years are written and recorded before the next ones start, all of them by
+    default. Each step reads the raw table once; a stop loses only the step it interrupts.
+    """
     todo = todo.cache()
-    years = [r["period"] for r in todo.select("period").collect()]
-    if years:
-        wanted = [y for y in years if y is not None]
-        year = _year()
-        cond = year.isin(*wanted) if wanted else F.lit(False)
-        if None in years:
-            cond = cond | year.isNull()
-        panel = conform_loans(raw.where(cond))
-        store.write_partitions(panel, f"{out_root}/mortgage_panel", ["year"])
-        store.upsert_ledger(out_root, store.ledger_rows(todo, "loans", len(raw.columns)))
+    years = sorted((r["period"] for r in todo.select("period").collect()), key=lambda y: (y is None, y))
+    year = _year()
+    for i in range(0, len(years), at_once or max(1, len(years))):
+        step = years[i : i + (at_once or len(years))]
+
+        def chosen(column: F.Column) -> F.Column:
+            known = column.isin(*[y for y in step if y is not None])
+            return F.coalesce(known, F.lit(None in step))
+
+        store.write_partitions(conform_loans(raw.where(chosen(year))), f"{out_root}/mortgage_panel", ["year"])
+        done = todo.where(chosen(F.col("period")))
+        store.upsert_ledger(out_root, store.ledger_rows(done, "loans", len(raw.columns)))
     todo.unpersist()
     return years
 
 
+# Years that a refresh commits together.
+REFRESH_STEP = 6
+
+
 def build_mortgage_panel(spark: SparkSession, raw: DataFrame, out_root: str, force: bool = False) -> DataFrame:
     """Conform raw application records to the typed panel, one partition per activity year.
 
@@ -178,8 +189,8 @@ def refresh_years(spark: SparkSession, raw: DataFrame, last_build: dt.datetime,
     """Classify each activity year against the previous build time and rebuild only what moved.
 
     ``new``: every filing of the year arrived after ``last_build``; ``changed``:
-    some did; ``loaded``: none did. New and changed years are rewritten and
-    upserted into the ledger; a rerun skips years the ledger already holds with
+    some did; ``loaded``: none did. New and changed years are rewritten in the
+    published panel and upserted into the ledger, a few at a time; a rerun skips years the ledger already holds with
     the same input, so an interrupted refresh resumes where it stopped.
     """
     # Compare in the column's own timestamp type so a zone-less filing time is not shifted by the session zone.
@@ -212,7 +223,7 @@ def refresh_years(spark: SparkSession, raw: DataFrame, last_build: dt.datetime,
         | (F.col("l_rows") != F.col("rows"))
         | ~F.col("l_latest").eqNullSafe(F.col("latest_input"))
     )
-    publish_loan_years(spark, raw, todo.select("period", "rows", "latest_input"), out_root)
+    publish_loan_years(spark, raw, todo.select("period", "rows", "latest_input"), out_root, REFRESH_STEP)
     return status
 
 
@@ -223,7 +234,7 @@ DEFAULT_LAST_BUILD = dt.datetime(2020, 1, 1)
 def refresh_mortgage_years(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the mortgage panel under ``sf_dir`` against the default previous build time."""
     raw = read_table(spark, sf_dir, LOANS)
-    return refresh_years(spark, raw, DEFAULT_LAST_BUILD, store.output_root(spark, sf_dir) + "/refresh")
+    return refresh_years(spark, raw, DEFAULT_LAST_BUILD, store.output_root(spark, sf_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -464,7 +475,7 @@ def _with_lender_type(df: DataFrame, year: F.Column, fintech: DataFrame | None)
         "_agency", P.to_int(F.col("agency_code"))
     )
     joined = keyed.join(
-        broadcast_if_small(ft), (F.col("_rid") == F.col("_ft_rid")) & (F.col("_agency") == F.col("_ft_agency")), "left"
+        ft, (F.col("_rid") == F.col("_ft_rid")) & (F.col("_agency") == F.col("_ft_agency")), "left"
     )
     return joined.withColumn(
         "lender_type", F.when(F.col("_ft_year").isNotNull() & (year >= F.col("_ft_year")), "FinTech").otherwise(base)
@@ -499,9 +510,10 @@ def lender_type_summary_of(raw: DataFrame, fintech: DataFrame | None = None) ->
         "lender_type",
         "income",
         "jumbo",
-        F.least(F.greatest("lti_raw", F.lit(lo)), F.lit(hi)).alias("lti") if pooled else F.col("lti_raw").alias("lti"),
+        # greatest and least skip nulls, so a missing ratio must stay outside them.
+        F.when(F.col("lti_raw").isNotNull(), F.least(F.greatest("lti_raw", F.lit(lo)), F.lit(hi))).alias("lti"),
     )
-    both = clamped.unionByName(clamped.withColumn("lender_type", F.lit("All")))
+    both = clamped.withColumn("lender_type", F.explode(F.array("lender_type", F.lit("All"))))
     basic = both.groupBy("lender_type").agg(
         F.count(F.lit(1)).alias("loans"),
         F.avg("income").alias("mean_income"),
@@ -558,21 +570,22 @@ def outcome_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sample_per_year(raw: DataFrame, n: int, seed: int, keep: F.Column | None = None) -> DataFrame:
     """Uniform sample without replacement of ``min(n, rows)`` filtered rows per activity year.
 
-    Each row gets a seeded priority hashed from its content, so the same seed
+    Repeated rows are counted first and each copy gets its own number. A copy's
+    priority is a hash of the seed, its content and that number, so the same seed
     and input draw the same rows on any cluster layout; a year keeps its ``n``
-    smallest priorities. To keep a whole year out of one task, rows are first
+    smallest priorities. To keep a whole year out of one task, copies are first
     cut to a per-year priority threshold that leaves slightly more than ``n``
-    candidates (checked exactly, widened if short), and only those candidates
-    are ranked. Repeated input rows are separate candidates.
+    candidates (checked exactly, widened if short), and only those are ranked.
     """
     keep = keep if keep is not None else P.to_int("action_taken") == 1
     cols = raw.columns
-    filtered = raw.where(keep).select(
-        *cols,
-        _year().alias("_y"),
-        (F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / float(2**63)).alias("_p"),
-    )
-    sizes = {r["_y"]: r["count"] for r in filtered.groupBy("_y").count().collect()}
+    store.checkpoint_root(raw.sparkSession)
+    filtered = raw.where(keep)
+    sizes = {r["_y"]: r["count"] for r in filtered.groupBy(_year().alias("_y")).count().collect()}
+    copies = filtered.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n"))).withColumn("_y", _year())
+    priority = F.xxhash64(F.lit(seed), *cols, "_copy").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / float(2**63)
+    numbered = numbered.withColumn("_p", priority)
     slack = 6.0
     while True:
         cut = {y: min(1.0, (n + slack * (n**0.5) + 16) / max(c, 1)) for y, c in sizes.items()}
@@ -580,15 +593,13 @@ def sample_per_year(raw: DataFrame, n: int, seed: int, keep: F.Column | None = N
         for y, f in cut.items():
             cond = F.col("_y").isNull() if y is None else F.col("_y") == y
             cut_expr = F.when(cond, F.lit(f)).otherwise(cut_expr)
-        candidates = filtered.where(F.col("_p") <= cut_expr)
+        candidates = numbered.where(F.col("_p") <= cut_expr).checkpoint()
         got = {r["_y"]: r["count"] for r in candidates.groupBy("_y").count().collect()}
         if all(got.get(y, 0) >= min(n, c) for y, c in sizes.items()):
             break
         slack *= 2
-    ranked = candidates.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_y").orderBy("_p", *[F.col(c) for c in cols]))
-    )
-    return ranked.where(F.col("_r") <= n).select(*cols)
+    order = Window.partitionBy("_y").orderBy("_p", *[F.col(c) for c in cols], "_copy")
+    return candidates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n).select(*cols)
 
 
 # Default sample size per year.

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from panelforge import store
 from panelforge.functions import parse as P
-from panelforge.operators.joins import broadcast_if_small
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.sources.tables import read_table
 
@@ -101,15 +100,15 @@ RATE_PANEL_COLUMNS = [
 def rate_panel_of(quotes: DataFrame, setters: DataFrame, retained: DataFrame) -> DataFrame:
     """Quote rows of retained tiers with unified tier amount, numeric rates and rate-setter identity."""
     year = _year()
-    keys = broadcast_if_small(retained.where("retained").select("year", "prd_typ_join", "description"))
+    keys = retained.where("retained").select("year", "prd_typ_join", "description")
     q = quotes.withColumn("year", year).withColumn("description", _tier_desc())
-    kept = q.join(keys, ["year", "prd_typ_join", "description"], "left_semi")
+    # A missing description is a tier of its own, in the tier table and here.
+    same = [q[c].eqNullSafe(keys[c]) for c in ("year", "prd_typ_join", "description")]
+    kept = q.join(keys, same, "left_semi")
     amount = F.when(F.col("maxtoearn").isNull() & (F.col("year") <= LAST_MINTOEARN_YEAR), F.col("mintoearn")).otherwise(
         F.col("amount")
     )
-    ident = broadcast_if_small(
-        setters.select(F.col("acct_nbr").alias("accountnumber"), "rssd_id", "state", "cnty_fps")
-    )
+    ident = setters.select(F.col("acct_nbr").alias("accountnumber"), "rssd_id", "state", "cnty_fps")
     return kept.select(
         "accountnumber",
         "datesurveyed",
@@ -188,7 +187,7 @@ def quarterly_rate_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fan_out(quotes: DataFrame, setters: DataFrame) -> DataFrame:
     """Each quote copied to every account that uses its setter's rates (one-to-many join)."""
-    branches = broadcast_if_small(
+    branches = (
         setters.select(
             F.col("acct_nbr").alias("branch_acct"),
             F.col("acct_nbr_rt").alias("setter_acct"),

@@ -7,5 +7,6 @@ SELECT q.accountnumber, q.datesurveyed, q.year, q.prd_typ_join, q.description AS
        TRY_CAST(trim(CASE WHEN q.maxtoearn IS NULL AND q.year <= 2020 THEN q.mintoearn ELSE q.amount END) AS DOUBLE) AS amount,
        TRY_CAST(trim(q.rate) AS DOUBLE) AS rate, TRY_CAST(trim(q.apy) AS DOUBLE) AS apy,
        s.rssd_id, s.state, s.cnty_fps
-FROM q JOIN keep k ON q.year = k.year AND q.prd_typ_join = k.prd_typ_join AND q.description = k.description
+FROM q JOIN keep k ON q.year = k.year AND q.prd_typ_join IS NOT DISTINCT FROM k.prd_typ_join
+  AND q.description IS NOT DISTINCT FROM k.description
 LEFT JOIN rate_setters s ON s.acct_nbr = q.accountnumber

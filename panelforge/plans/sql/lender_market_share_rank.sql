@@ -22,7 +22,7 @@ x AS (
   SELECT l.n_, x.respondent_name, x.rssd_id, row_number() OVER (PARTITION BY l.n_ ORDER BY x.rssd_id NULLS LAST, x.respondent_name NULLS FIRST, x.xr NULLS FIRST, x.xl NULLS FIRST, x.parent_rssd NULLS FIRST, x.top_holder_rssd NULLS FIRST) AS rn
   FROM l JOIN x ON l.year = x.year AND ((l.ul IS NOT NULL AND l.ul = x.xl) OR (l.ul IS NULL AND l.lr = x.xr))
 ), v AS (
-  SELECT l.lender_key, coalesce(sum(l.usd), 0) AS volume_usd, min(m.respondent_name) AS xw_name
+  SELECT l.lender_key, coalesce(sum(l.usd), 0) AS volume_usd, first(m.respondent_name ORDER BY m.respondent_name IS NULL, m.rssd_id NULLS LAST, m.respondent_name) AS xw_name
   FROM l LEFT JOIN (SELECT * FROM m WHERE rn = 1) m ON l.n_ = m.n_ GROUP BY l.lender_key
 ), r AS (
   SELECT CAST(rank() OVER (ORDER BY volume_usd DESC) AS INTEGER) AS rank, lender_key,

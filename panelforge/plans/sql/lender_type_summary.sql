@@ -17,7 +17,7 @@ WITH l AS (
 ), b AS (
   SELECT quantile_cont(lti_raw, 0.005) AS lo, quantile_cont(lti_raw, 0.995) AS hi FROM r
 ), c AS (
-  SELECT lender_type, income, jumbo, least(greatest(lti_raw, lo), hi) AS lti FROM r, b
+  SELECT lender_type, income, jumbo, CASE WHEN lti_raw IS NOT NULL THEN least(greatest(lti_raw, lo), hi) END AS lti FROM r, b
 ), a AS (
   SELECT * FROM c UNION ALL SELECT 'All', income, jumbo, lti FROM c
 )

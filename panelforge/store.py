@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,11 +194,18 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str]) -> DataFrame:
+def upsert_by_key(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: list[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Replace rows whose ``keys`` match ``updates`` and add new keys, as a new table version.
 
     The previous version is read and the merged result written to the next
-    version folder, so a failed write leaves the old version current.
+    version folder, so a failed write leaves the old version current. ``merge``
+    decides what becomes of the stored rows and the updates if given.
     """
     latest = current_version(spark, path)
     if latest is None:
@@ -205,7 +213,10 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
         n = 1
     else:
         existing = spark.read.schema(updates.schema).parquet(latest)
-        merged = existing.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        if merge is None:
+            merged = existing.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        else:
+            merged = merge(existing, updates)
         n = int(latest.rsplit("/v", 1)[1]) + 1
     target = f"{path}/{_version_name(n)}"
     merged.write.mode("overwrite").parquet(target)

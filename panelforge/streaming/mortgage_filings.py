@@ -12,8 +12,6 @@ latest batch.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +60,13 @@ def _write_batch(sink: str):
     return write
 
 
+# Input of one micro-batch.
+BATCH_BYTES = 1 << 30
+
+
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, sink: str) -> None:
     """Process every filing file available under ``source`` (path or glob) and stop."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
     query = (
         lender_counts(stream)
         .writeStream.outputMode("update")
@@ -91,8 +93,8 @@ def stream_mortgage_filings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the mortgage filings under ``sf_dir`` into running per-lender counts and return them."""
     path = table_path(sf_dir, "loan_applications")
     schema = spark.read.parquet(path).schema
-    tag = hashlib.sha1(os.path.abspath(sf_dir).encode()).hexdigest()[:12]
-    checkpoint = f"{store.checkpoint_root(spark).rstrip('/')}/streams/mortgage_filings/{tag}"
-    sink = store.output_root(spark, sf_dir) + "/stream_lender_counts"
-    run_stream(spark, path + "*", schema, checkpoint, sink)
+    # Progress lies beside the counts it belongs to, so that a new session goes on from both.
+    home = store.output_root(spark, sf_dir) + "/running_lender_counts"
+    sink = f"{home}/batches"
+    run_stream(spark, path + "*", schema, f"{home}/progress", sink)
     return read_counts(spark, sink)

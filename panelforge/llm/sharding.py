@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from panelforge import store
+
 SHARDS = 40
 BITS = 5
 ROWS_PER_SORT = 10_000
@@ -86,7 +88,8 @@ def hilbert_shards(
     Shards hold equally many rows, give or take one. Rows of one cell are ordered by a hash
     of the ``tie`` columns (all columns if not given), so a cell that holds much of the table
     is still sorted by many tasks. Equal rows may swap places between runs. Nulls form the
-    lowest range; an empty table stays empty. Columns of ``docs`` named ``shard`` or ``slot``
+    lowest range; an empty table stays empty. ``docs`` is written to the checkpoint folder once,
+    so leave out columns that the shards do not need. Columns of ``docs`` named ``shard`` or ``slot``
     are replaced.
     """
     docs = docs.drop("shard", "slot")
@@ -102,9 +105,14 @@ def hilbert_shards(
             return F.lit(0)
         return F.size(F.filter(F.array(*[F.lit(x) for x in edges]), lambda edge: edge < value))
 
-    index = hilbert_index([cell(i, v) for i, v in enumerate(values.values())], bits)
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in tie or docs.columns])
-    rows = docs.withColumns({"_cell": index, "_spread": spread})
+    # Each range is found once and then used for every level of the curve.
+    ranges = {f"_range{i}": cell(i, v) for i, v in enumerate(values.values())}
+    rows = docs.withColumns({**ranges, "_spread": spread})
+    index = F.coalesce(hilbert_index([F.col(c) for c in ranges], bits), F.lit(0))
+    # Three steps below read the rows, so they are written once instead of being derived each time.
+    store.checkpoint_root(docs.sparkSession)
+    rows = rows.withColumn("_cell", index).drop(*ranges).checkpoint()
     # At most 2**(bits * dimensions) cells, whatever the size of the table.
     by_cell = rows.groupBy("_cell").agg(F.count("*").alias("_n"))
     along = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,6 +24,8 @@ WINDOW = 100
 ANCHOR = 24
 BLOCK = 1 << 20
 LAST_ID = (1 << 63) - 1
+# Anchors travel as 48-bit numbers. Two that collide only cost a comparison of their passages.
+SHORT = np.uint64(16)
 # Tells texts under one id apart; never null, so no filter on it splits the exchange in two.
 TEXT_KEY = "coalesce(int(pmod(xxhash64(text), 1048576)), 0)"
 
@@ -86,7 +88,7 @@ def _find_anchors(window: int):
                 ends = np.minimum(np.append(starts[1:], len(anchors)), rows[doc + 1] - window + 1)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(anchors[starts].view(np.int64)),
+                        pa.array((anchors[starts] >> SHORT).view(np.int64)),
                         batch.column("id").take(pa.array(doc)),
                         batch.column("text_key").take(pa.array(doc)),
                         pa.array(starts - rows[doc], pa.int32()),
@@ -151,7 +153,7 @@ def _cut_passages(window: int):
                             count[-1] += n
                             continue
                         # Needs no comparison, so it may go to any task.
-                        passage, anchor = None, hash((key, start)) >> 1
+                        passage, anchor = None, (hash((key, start)) & LAST_ID) >> int(SHORT)
                     sent.add(name)
                     anchors.append(anchor)
                     passages.append(passage)
@@ -270,10 +272,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     store.checkpoint_root(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_removed", "n_spans", "kept")]
+    # Without repeated ids there is nothing to tell apart, and a constant takes no room in the exchanges.
+    repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    text_key = F.expr(TEXT_KEY) if repeated else F.lit(0)
     # The same exchange of the texts serves both joins below.
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("_id"),
-        F.expr(TEXT_KEY).alias("_text_key"),
+        text_key.alias("_text_key"),
         F.col("text").alias("_text"),
         *others,
     ).repartition("_id", "_text_key")
@@ -282,7 +287,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     runs = (
         docs.select(
             F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("id"),
-            F.expr(TEXT_KEY).alias("text_key"),
+            text_key.alias("text_key"),
             "text",
         )
         .where(F.octet_length("text") >= window)

@@ -27,7 +27,7 @@ LAST_ID = (1 << 63) - 1
 # Anchors travel as 48-bit numbers. Two that collide only cost a comparison of their passages.
 SHORT = np.uint64(16)
 # Tells texts under one id apart; never null, so no filter on it splits the exchange in two.
-TEXT_KEY = "coalesce(int(pmod(xxhash64(text), 1048576)), 0)"
+TEXT_KEY = "coalesce(int(pmod(xxhash64(text), {})), 0)"
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -272,9 +272,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     store.checkpoint_root(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_removed", "n_spans", "kept")]
-    # Without repeated ids there is nothing to tell apart, and a constant takes no room in the exchanges.
+    # Without repeated ids there is nothing to tell apart, and a key that is always 0 takes no room
+    # in the exchanges. A literal would be folded into the joins and keep them from sharing one.
     repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    text_key = F.expr(TEXT_KEY) if repeated else F.lit(0)
+    text_key = F.expr(TEXT_KEY.format(1 << 20 if repeated else 1))
     # The same exchange of the texts serves both joins below.
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("_id"),

@@ -160,7 +160,7 @@ class _Task:
             return [np.frombuffer(open_up(r[name]), kind) for r in parts]
 
         self.ids, flags, sizes = read("ids", np.int64), read("held_out", np.uint8), read("sizes", np.int32)
-        self.rows = np.concatenate([r["row"] + np.arange(len(i)) for r, i in zip(parts, self.ids)])
+        self.batches = [(r["row"], len(i)) for r, i in zip(parts, self.ids)]
         self.ids, self.flags, self.sizes = np.concatenate(self.ids), np.concatenate(flags), np.concatenate(sizes)
         words = read("words", np.uint64)
         self.words, code = np.unique(np.concatenate(words), return_inverse=True)
@@ -240,7 +240,10 @@ def _count(contexts: int, common: np.ndarray, history: list[Totals]):
 
 
 def _score(contexts: int, common: np.ndarray, history: list[Totals]):
-    """Each document's sums over the task's tokens; probabilities are averaged over all seatings but the first."""
+    """Each document's sums over the task's tokens; probabilities are averaged over all seatings but the first.
+
+    The sums of documents that were dealt together travel in one row.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, task, past in _replayed(batches, contexts, common, history):
@@ -251,23 +254,47 @@ def _score(contexts: int, common: np.ndarray, history: list[Totals]):
             count, _ = task.dishes(past[-1])
             doc = np.repeat(np.arange(len(task.ids)), task.sizes)
             word = task.word[task.pair]
-            sums = [
-                task.sizes.astype(np.int64),
-                np.bincount(doc, count[word] > 0, len(task.ids)).astype(np.int64),
-                np.bincount(doc, np.log10(count + 0.5)[word], len(task.ids)),
-                np.bincount(doc, np.log10(average)[task.pair], len(task.ids)),
-            ]
-            present = task.sizes > 0
-            ids = pa.array(task.ids[present], mask=(task.flags[present] & 2) > 0)
-            held = pa.array((task.flags[present] & 1) > 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(task.rows[present]), ids, held, *(pa.array(s[present]) for s in sums)],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"],
-            )
+            counts = np.stack([task.sizes, np.bincount(doc, count[word] > 0, len(task.ids))]).astype(np.int32)
+            logs = [np.log10(count + 0.5)[word], np.log10(average)[task.pair]]
+            logs = np.stack([np.bincount(doc, x, len(task.ids)) for x in logs])
+            squeeze, at = zstandard.ZstdCompressor(level=1).compress, 0
+            for row, n in task.batches:
+                own = slice(at, at + n)
+                at += n
+                columns = [task.ids[own], task.flags[own], counts[:, own], logs[:, own]]
+                blobs = [pa.array([squeeze(np.ascontiguousarray(c).tobytes())], pa.binary()) for c in columns]
+                yield pa.RecordBatch.from_arrays([pa.array([row], pa.int64()), *blobs], ["row", "ids", "flags", "counts", "logs"])
 
     return run
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum what all tasks found for the same documents; rows come sorted by ``row``."""
+    open_up = zstandard.ZstdDecompressor().decompress
+
+    def documents(first: dict, counts: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
+        flags = np.frombuffer(open_up(first["flags"]), np.uint8)
+        ids = pa.array(np.frombuffer(open_up(first["ids"]), np.int64), mask=(flags & 2) > 0)
+        columns = [ids, pa.array((flags & 1) > 0), *map(pa.array, counts), *map(pa.array, logs)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
+
+    first = None
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1).to_pylist()[0]
+            own_counts = np.frombuffer(open_up(row["counts"]), np.int32).reshape(2, -1).astype(np.int64)
+            own_logs = np.frombuffer(open_up(row["logs"])).reshape(2, -1)
+            if first is not None and first["row"] == row["row"]:
+                counts += own_counts
+                logs += own_logs
+                continue
+            if first is not None:
+                yield documents(first, counts, logs)
+            first, counts, logs = row, own_counts, own_logs.copy()
+    if first is not None:
+        yield documents(first, counts, logs)
+
+
 def _totals(sums: DataFrame, contexts: int, before: Totals | None) -> Totals:
     """Read the totals (a row per context and common word at most) and fit discounts and strength to them."""
     out = Totals(np.zeros(contexts), np.zeros(contexts))
@@ -320,14 +347,16 @@ def score_documents(
         sums = dealt.mapInArrow(_count(contexts, common, history), "kind int, name bigint, a bigint, b bigint")
         history.append(_totals(sums, contexts, history[-1] if history else None))
     parts = dealt.mapInArrow(
-        _score(contexts, common, history),
-        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double",
+        _score(contexts, common, history), "row bigint, ids binary, flags binary, counts binary, logs binary"
     )
     last = history[-1]
     whole = float(np.log10(last.tokens + 0.5 * (last.types + 1)))
     return (
-        parts.groupBy("row", "doc_id", "held_out")
-        .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+        parts.repartition("row")
+        .sortWithinPartitions("row")
+        .mapInArrow(
+            _add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
+        )
         .select(
             "doc_id",
             "held_out",

@@ -110,12 +110,12 @@ def build_call_report_panel_from(spark: SparkSession, raw: DataFrame, out_root:
     store.write_partitions(raw, f"{out_root}/call_raw", ["report_date"])
     needed = sorted(set(panel_inputs(raw.columns)) | {"idrssd", "report_date", "loaded_at"})
     panel = bank_panel_from_latest(latest_filings(raw.select(*needed).repartition("idrssd")))
-    store.replace_table(panel, f"{out_root}/call_panel", ["id_rssd", "date"])
+    store.write_partitions(panel.withColumn("year", F.year("date")), f"{out_root}/bank_panel", ["year"])
     catalog = spark.createDataFrame(
         K.catalog_rows("call_reports", K.BANK_BALANCE_SHEET + K.BANK_INCOME), K.CATALOG_SCHEMA
     )
     store.replace_table(catalog, f"{out_root}/call_catalog")
-    return spark.read.parquet(f"{out_root}/call_panel").select(*BANK_PANEL_COLUMNS)
+    return spark.read.parquet(f"{out_root}/bank_panel").select(*BANK_PANEL_COLUMNS)
 
 
 def build_call_report_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -322,41 +322,6 @@ def apply_call_report_amendments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select(*AMENDMENT_COLUMNS)
 
 
-# ---------------------------------------------------------------------------
-# Dictionary
-# ---------------------------------------------------------------------------
-
-
-def variable_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Dictionary of bank and holding-company concepts with the first period each has a value.
-
-    The static part comes from the concept specs; ``first_period`` is
-    measured on the panels computed from the raw tables under ``sf_dir``.
-    """
-    from panelforge.plans import holding
-
-    rows = K.catalog_rows("call_reports", K.BANK_BALANCE_SHEET + K.BANK_INCOME) + K.catalog_rows(
-        "holding", K.HOLDING_BALANCE_SHEET + K.HOLDING_INCOME
-    )
-    catalog = spark.createDataFrame(rows, K.CATALOG_SCHEMA)
-    firsts = []
-    for panel_name, df in (("call_reports", bank_panel(spark, sf_dir)), ("holding", holding.holding_panel(spark, sf_dir))):
-        names = [c for c in df.columns if c not in ("id_rssd", "date", "nm_lgl", "filing_type")]
-        long = df.select("date", *[F.col(c).cast("double").alias(c) for c in names]).unpivot(
-            ["date"], names, "name", "value"
-        )
-        firsts.append(
-            long.where(F.col("value").isNotNull())
-            .groupBy("name")
-            .agg(F.min("date").alias("first_period"))
-            .withColumn("panel", F.lit(panel_name))
-        )
-    first_seen = firsts[0].unionByName(firsts[1])
-    return catalog.join(first_seen, ["panel", "name"], "left").select(
-        "name", "panel", "description", "unit", "schedule", "codes", "formula", "first_period"
-    )
-
-
 # ---------------------------------------------------------------------------
 # Name search
 # ---------------------------------------------------------------------------
@@ -367,8 +332,6 @@ DEFAULT_KEYWORDS = ("savings", "trust")
 
 def search_names(call_raw: DataFrame, branches: DataFrame, keywords: list[str]) -> DataFrame:
     """Institutions whose names contain any keyword (case ignored), with the first year each appears."""
-    pattern = F.lit(False)
-
     def matches(name: F.Column) -> F.Column:
         cond = F.lit(False)
         for k in keywords:
@@ -387,7 +350,6 @@ def search_names(call_raw: DataFrame, branches: DataFrame, keywords: list[str])
         F.trim("namefull").alias("name"),
         F.col("year").cast("int").alias("year"),
     )
-    del pattern
     both = bank_names.unionByName(branch_names).where(F.col("id").isNotNull() & matches(F.col("name")))
     return both.groupBy("source", "id", "name").agg(F.min("year").alias("first_year"))
 

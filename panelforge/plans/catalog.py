@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +21,8 @@ PERIOD_RULES = [
     ("tax", "tax_zip", lambda: F.col("year").cast("string")),
     ("small_business", "small_business_lines", lambda: F.substring("line", 6, 4)),
 ]
-# Views computed from raw tables rather than read from them.
-DERIVED_VIEWS = {
-    "mortgage_panel",
-    "bank_panel",
-    "holding_panel",
-    "branch_panel",
-    "tax_panel",
-    "small_business_panel",
-    "rate_tier_profile",
-}
+# Raw tables without periods of their own.
+OTHER_TABLES = ["lender_crosswalk", "ownership_links", "mergers", "rate_setters", "listed_links"]
 # Record types of the small-business files that are published.
 SMALL_BUSINESS_TABLES = ("A1-1", "A2-1")
 
@@ -69,45 +64,51 @@ def build_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read_ledger(spark, root + "/provenance").select("panel", "period", "rows", "columns", "built_at")
 
 
+def published_panels() -> dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]]:
+    """View name of every published panel: its folder and the build that publishes it."""
+    from panelforge.plans import (
+        bank_series, branches, call_reports, historical, holding, mortgage, ownership, rates, small_business, tax,
+    )
+
+    return {
+        "mortgage_panel": ("mortgage_panel", mortgage.mortgage_panel),
+        "bank_panel": ("bank_panel", call_reports.build_call_report_panel),
+        "holding_panel": ("holding_company_panel", holding.build_holding_company_panel),
+        "branch_panel": ("branch_panel", branches.build_branch_deposit_panel),
+        "rate_panel": ("rate_panel", rates.build_deposit_rate_panel),
+        "rate_tiers": ("rate_tiers", rates.build_deposit_rate_panel),
+        "tax_panel": ("tax_panel", tax.build_tax_panel),
+        "small_business_panel": ("small_business_panel", small_business.build_small_business_panel),
+        "relationships": ("relationships", ownership.build_ownership_tables),
+        "transformations": ("transformations", ownership.build_ownership_tables),
+        "company_link": ("company_link", ownership.build_company_link),
+        "historical_statements": ("historical_statements", historical.build_historical_statements),
+        "bank_year_panel": ("bank_year_panel", bank_series.build_bank_year_panel),
+    }
+
+
 def register_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Expose every raw table and harmonized panel under a stable view name; list them.
+    """Expose every raw table and published panel under a stable view name; list them with their rows.
 
-    Panels are registered as lazy views over the raw tables, so a
-    cross-dataset query (for example banks joined to their holding
-    companies) plans against current data. The listing gives each view's
-    kind and width, and the row count of raw tables, which Parquet answers
-    from file metadata; panels are not computed just to be listed.
+    Panel views read the published Parquet, so using one computes nothing again. A panel that was
+    never published is built first; later builds show up when the views are registered again.
     """
-    from panelforge.plans import branches, call_reports, holding, mortgage, rates, small_business, tax
-
-    views: dict[str, DataFrame] = {}
-    for _, table, _ in PERIOD_RULES:
-        views[table] = read_table(spark, sf_dir, table)
-    for extra in ("lender_crosswalk", "ownership_links", "mergers", "rate_setters", "listed_links"):
-        views[extra] = read_table(spark, sf_dir, extra)
-    views["mortgage_panel"] = mortgage.conform_loans(views["loan_applications"])
-    views["bank_panel"] = call_reports.bank_panel(spark, sf_dir)
-    views["holding_panel"] = holding.holding_panel(spark, sf_dir)
-    views["branch_panel"] = branches.conform_branches(views["branch_deposits"])
-    views["tax_panel"] = tax.tax_panel_of(views["tax_zip"])
-    views["small_business_panel"] = small_business.aggregate_records(views["small_business_lines"])
-    views["rate_tier_profile"] = rates.profile_tiers(views["rate_quotes"])
-    raw_names = set(views) - DERIVED_VIEWS
-    listing = None
-    for name, df in views.items():
+    root = store.output_root(spark, sf_dir)
+    views: dict[str, tuple[str, DataFrame]] = {}
+    for table in [table for _, table, _ in PERIOD_RULES] + OTHER_TABLES:
+        views[table] = ("raw", read_table(spark, sf_dir, table))
+    panels = published_panels()
+    for folder, build in panels.values():
+        if not store.is_published(spark, f"{root}/{folder}"):
+            build(spark, sf_dir)
+    for name, (folder, _) in panels.items():
+        views[name] = ("panel", spark.read.parquet(f"{root}/{folder}"))
+    listing = []
+    for name, (kind, df) in views.items():
         df.createOrReplaceTempView(name)
-        if name in raw_names:
-            row = spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
-        else:
-            row = spark.range(1).select(F.lit(None).cast("bigint").alias("rows"))
-        row = row.select(
-            F.lit(name).alias("name"),
-            F.lit("raw" if name in raw_names else "panel").alias("kind"),
-            F.lit(len(df.columns)).alias("columns"),
-            "rows",
-        )
-        listing = row if listing is None else listing.unionByName(row)
-    return listing
+        described = [F.lit(name).alias("name"), F.lit(kind).alias("kind"), F.lit(len(df.columns)).alias("columns")]
+        listing.append(df.agg(F.count(F.lit(1)).alias("rows")).select(*described, "rows"))
+    return reduce(DataFrame.unionByName, listing)
 
 
 def file_inventory_of(

@@ -1,9 +1,9 @@
 """Curated long-run bank statements: loading, reconciling with the harmonized panel, splicing.
 
-The curated files already hold harmonized variables; only their date, a
-count of quarters since 1960Q1, needs decoding. Reconciliation compares the
-curated values with the panel built here, variable by variable, in one join
-and one aggregate.
+The curated table already holds harmonized variables; only its quarter, a
+count since 1960Q1, needs decoding. Reconciliation compares the curated
+values with the panel built here, variable by variable, in one join and one
+aggregate.
 """
 
 from __future__ import annotations
@@ -13,8 +13,27 @@ from pyspark.sql import functions as F
 
 from panelforge import store
 from panelforge.functions import parse as P
-from panelforge.sources.stata import scan_stata
+from panelforge.operators.latest import largest_per_key
+from panelforge.plans.call_reports import bank_panel
+from panelforge.sources.tables import read_table
 
+CURATED = "curated_statements"
+# Variables that the curated statements and the bank panel share.
+SHARED_VARIABLES = [
+    "assets",
+    "equity",
+    "ln_tot",
+    "cash",
+    "securities",
+    "deposits",
+    "qtr_avg_assets",
+    "ytdint_inc",
+    "ytdint_exp",
+    "ytdint_inc_net",
+    "ytdnetinc",
+    "ytdllprov",
+    "num_employees",
+]
 # Year from which filings replace the curated history in a spliced series.
 SPLICE_CUTOVER_YEAR = 2001
 # Match-rate grades of a reconciled variable (share of pairs within 1 thousand dollars).
@@ -22,27 +41,20 @@ MATCH_GRADES = [(0.99, "excellent"), (0.95, "good"), (0.80, "fair")]
 
 
 def decode_statements(raw: DataFrame) -> DataFrame:
-    """Curated rows with ``date`` decoded from quarters since 1960Q1 to the quarter-end date."""
-    return raw.withColumn("date", P.quarter_index_to_date(F.col("date")))
+    """Curated rows with their quarter-end ``date``, one per bank and quarter.
 
+    Exact repeats collapse; of different rows for one quarter the one with the largest assets stays.
+    """
+    dated = raw.select("id_rssd", P.quarter_index_to_date("quarter").alias("date"), *SHARED_VARIABLES)
+    return largest_per_key(dated, ["id_rssd", "date"], F.col("assets"))
 
-def build_historical_statements_from(
-    spark: SparkSession, balance_paths: list[str], income_paths: list[str], out_root: str
-) -> DataFrame:
-    """Publish balance sheets and income statements, one partition per year of their date.
 
-    Returns the balance sheets joined to the income statements on
-    (id_rssd, date), so each bank-quarter reads as one row.
-    """
-    frames = {}
-    for name, paths in (("balance_sheets", balance_paths), ("income_statements", income_paths)):
-        table = decode_statements(scan_stata(spark, paths)).withColumn("year", F.year("date"))
-        store.write_partitions(table, f"{out_root}/{name}", ["year"])
-        frames[name] = spark.read.parquet(f"{out_root}/{name}").drop("year")
-    income = frames["income_statements"]
-    bs = frames["balance_sheets"]
-    extra = [c for c in income.columns if c not in bs.columns]
-    return bs.join(income.select("id_rssd", "date", *extra), ["id_rssd", "date"], "left")
+def build_historical_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the curated balance sheets and income statements, one partition per year."""
+    path = f"{store.output_root(spark, sf_dir)}/historical_statements"
+    table = decode_statements(read_table(spark, sf_dir, CURATED))
+    store.write_partitions(table.withColumn("year", F.year("date")), path, ["year"])
+    return spark.read.parquet(path).select(*table.columns)
 
 
 def reconcile(ours: DataFrame, theirs: DataFrame, pairs: dict[str, str], keys: list[str] = ["id_rssd", "date"]) -> DataFrame:
@@ -77,8 +89,20 @@ def reconcile(ours: DataFrame, theirs: DataFrame, pairs: dict[str, str], keys: l
     return agg.withColumn("match_rate", rate).withColumn("grade", F.when(rate.isNull(), "no data").otherwise(grade))
 
 
+def reconcile_bank_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each variable of the bank panel agrees with the curated statements."""
+    curated = decode_statements(read_table(spark, sf_dir, CURATED))
+    return reconcile(bank_panel(spark, sf_dir), curated, {v: v for v in SHARED_VARIABLES})
+
+
 def splice_assets(historical: DataFrame, filings: DataFrame, cutover_year: int = SPLICE_CUTOVER_YEAR) -> DataFrame:
     """One asset series per entity: curated values before ``cutover_year``, filings from it, NULLs dropped."""
     old = historical.where(F.year("date") < cutover_year).select("id_rssd", "date", "assets", F.lit("historical").alias("source"))
     new = filings.where(F.year("date") >= cutover_year).select("id_rssd", "date", "assets", F.lit("filings").alias("source"))
     return old.unionByName(new).where(F.col("assets").isNotNull())
+
+
+def splice_asset_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bank assets since the start of the curated statements, from filings as soon as there are any."""
+    curated = decode_statements(read_table(spark, sf_dir, CURATED))
+    return splice_assets(curated, bank_panel(spark, sf_dir))

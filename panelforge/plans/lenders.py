@@ -252,3 +252,50 @@ def lender_market_share_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     xw = read_table(spark, sf_dir, CROSSWALK)
     return market_share_rank(loans, xw, latest_loan_year(loans), 20)
+
+
+def legacy_id_map(xw: DataFrame) -> DataFrame:
+    """One LEI per legacy lender id: that of the latest year naming both, the smallest on a tie."""
+    both = xw.select(
+        _legacy_id().alias("legacy_id"), F.col("activity_year").cast("int").alias("year"), C.usable_lei("lei").alias("lei")
+    ).dropna(subset=["legacy_id", "lei"])
+    best = F.min(F.struct((-F.col("year")).alias("age"), F.col("lei"))).alias("best")
+    return both.groupBy("legacy_id").agg(best).select("legacy_id", "best.lei")
+
+
+def _legacy_id() -> F.Column:
+    return C.legacy_lender_key(P.null_tokens("respondent_id", C.UNUSABLE_LEI), "agency_code")
+
+
+def lender_history(loans: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Applications and originations per lender and year, under the LEI also before lenders had one.
+
+    A lender that never got an LEI keeps its legacy id; loans that name no lender are a group of
+    their own. Loans are summed per id before the ids are translated.
+    """
+    year = C.activity_year("activity_year")
+    modern = year >= C.MODERN_LAYOUT_YEAR
+    originated = P.to_int("action_taken") == 1
+    totals = loans.groupBy(
+        year.alias("year"),
+        F.when(modern, C.usable_lei("lei")).alias("lei"),
+        F.when(~modern, _legacy_id()).alias("legacy_id"),
+    ).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_if(originated).alias("originations"),
+        F.sum(F.when(originated, C.loan_amount_usd(year, "loan_amount"))).alias("usd"),
+    )
+    mapped = totals.join(id_map.withColumnRenamed("lei", "mapped"), "legacy_id", "left")
+    return mapped.groupBy(F.coalesce("lei", "mapped", "legacy_id").alias("lender"), "year").agg(
+        F.sum("applications").alias("applications"),
+        F.sum("originations").alias("originations"),
+        F.coalesce(F.sum("usd"), F.lit(0.0)).alias("originated_usd"),
+    )
+
+
+def lender_history_across_id_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the table from legacy id to LEI and follow every lender with it."""
+    path = f"{store.output_root(spark, sf_dir)}/lender_id_map"
+    store.replace_table(legacy_id_map(read_table(spark, sf_dir, CROSSWALK)), path)
+    columns = ["activity_year", "lei", "respondent_id", "agency_code", "action_taken", "loan_amount"]
+    return lender_history(read_table(spark, sf_dir, LOANS, columns), spark.read.parquet(path))

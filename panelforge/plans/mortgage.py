@@ -531,6 +531,37 @@ def lender_type_summary_of(raw: DataFrame, fintech: DataFrame | None = None) ->
     )
 
 
+def borrower_shares(raw: DataFrame) -> DataFrame:
+    """Shares of the loans of the lender-type summary with each borrower and product trait, per type and ``All``.
+
+    A share is over all loans of the group, so a trait that a record leaves blank counts as absent.
+    """
+    year = _year()
+    race = P.to_int("applicant_race_1")
+    purpose = C.harmonize_purpose("loan_purpose")
+    traits = {
+        "conv_share": P.to_int("loan_type") == 1,
+        "fha_share": P.to_int("loan_type") == 2,
+        "va_share": P.to_int("loan_type") == 3,
+        "purchase_share": purpose == "1",
+        "refi_share": purpose == "3",
+        "owner_occ_share": P.to_int("occupancy_type") == 1,
+        "male_share": P.to_int("applicant_sex") == 1,
+        "female_share": P.to_int("applicant_sex") == 2,
+        "no_coappl_share": P.to_int("co_applicant_sex") == 5,
+        "asian_share": race == 2,
+        "black_share": race == 3,
+        "white_share": race == 5,
+        "other_race_share": race.isin(1, 4),
+        "unknown_race_share": F.coalesce(~race.between(1, 5), F.lit(True)),
+    }
+    originated = P.to_int("action_taken") == 1
+    loans = raw.where(year.between(*SUMMARY_YEARS) & originated & purpose.isin(*SUMMARY_PURPOSES))
+    groups = F.explode(F.array(C.lender_type("agency_code"), F.lit("All"))).alias("lender_type")
+    flags = [F.coalesce(trait.cast("double"), F.lit(0.0)).alias(name) for name, trait in traits.items()]
+    return loans.select(groups, *flags).groupBy("lender_type").agg(*[F.avg(name).alias(name) for name in traits])
+
+
 def lender_type_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lender-type summary over the raw register under ``sf_dir`` (no FinTech list)."""
     raw = _loans(

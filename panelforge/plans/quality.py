@@ -177,15 +177,77 @@ def summary_long(summary: DataFrame, key: str = "lender_type") -> DataFrame:
     )
 
 
-def compare_to_published(spark: SparkSession, sf_dir: str, published: DataFrame | None = None) -> DataFrame:
-    """Lender-type summary statistics beside published figures.
-
-    Without a ``published`` table the published column is empty, so the
-    report lists our figures ready for comparison.
-    """
+# What the published statistics call the measures of the lender-type summary.
+PUBLISHED_NAMES = {
+    "loans": "obs",
+    "mean_income": "income_mean",
+    "median_income": "income_p50",
+    "mean_lti": "lti_mean",
+    "median_lti": "lti_p50",
+}
+
+
+def compare_to_published(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lender-type statistics and borrower shares beside the figures an outside study printed."""
     from panelforge.plans import mortgage
 
-    ours = summary_long(mortgage.lender_type_summary(spark, sf_dir))
-    if published is None:
-        published = spark.createDataFrame([], "group string, statistic string, value double")
-    return compare_with_published(ours, published)
+    summary = mortgage.lender_type_summary(spark, sf_dir).withColumnsRenamed(PUBLISHED_NAMES)
+    shares = mortgage.borrower_shares(read_table(spark, sf_dir, LOANS))
+    published = read_table(spark, sf_dir, "published_statistics")
+    return compare_with_published(
+        summary_long(summary).unionByName(summary_long(shares)),
+        published.select(F.col("lender_type").alias("group"), "statistic", F.col("published").alias("value")),
+    )
+
+
+# Limits of the system checks, both ends allowed: assets in trillions of dollars, the others in percent.
+PANEL_LIMITS = {"system_assets": (0.5, 80.0), "missing_equity": (0.0, 5.0), "missing_rssd": (0.0, 10.0)}
+
+
+def panel_limits(filings: DataFrame, quotes: DataFrame, setters: DataFrame) -> DataFrame:
+    """Per check and year: system-wide holding-company assets and shares of missing values, against their limits.
+
+    Quotes are counted per account before they meet the rate setters, so a busy account is one row in the join.
+    """
+    assets = P.to_double("bhck2170")
+    consolidated = filings.where(assets.isNotNull()).select(
+        "rssd9001",
+        F.month(P.parse_yyyymmdd("rssd9999")).alias("month"),
+        F.year(P.parse_yyyymmdd("rssd9999")).alias("year"),
+        assets.alias("assets"),
+        (P.to_double("bhckg105").isNull() & P.to_double("bhck3210").isNull()).alias("no_equity"),
+    )
+    system = (
+        consolidated.where("month = 12")
+        .groupBy("rssd9001", "year")
+        .agg(F.max("assets").alias("assets"))
+        .groupBy("year")
+        .agg((F.sum("assets") / 1e9).alias("value"))
+    )
+    no_equity = consolidated.groupBy("year").agg((F.count_if("no_equity") * 100.0 / F.count(F.lit(1))).alias("value"))
+    known = setters.where(F.col("rssd_id").isNotNull()).select(F.col("acct_nbr").alias("accountnumber")).distinct()
+    counted = quotes.groupBy("accountnumber", F.year("datesurveyed").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    named = counted.join(known.withColumn("known", F.lit(True)), "accountnumber", "left")
+    unnamed = F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0))
+    no_rssd = named.groupBy("year").agg((unnamed * 100.0 / F.sum("n")).alias("value"))
+    checks = {"system_assets": system, "missing_equity": no_equity, "missing_rssd": no_rssd}
+    graded = [
+        frame.select(
+            F.lit(name).alias("check"),
+            "year",
+            F.col("value").cast("double").alias("value"),
+            F.when(F.col("value").between(*PANEL_LIMITS[name]), "ok").otherwise("warn").alias("status"),
+        )
+        for name, frame in checks.items()
+    ]
+    return graded[0].unionByName(graded[1]).unionByName(graded[2])
+
+
+def check_panel_limits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Limits of the holding-company and rate panels under ``sf_dir``."""
+    items = ["rssd9001", "rssd9999", "bhck2170", "bhck3210", "bhckg105"]
+    return panel_limits(
+        read_table(spark, sf_dir, "holding_filings", items),
+        read_table(spark, sf_dir, "rate_quotes", ["accountnumber", "datesurveyed"]),
+        read_table(spark, sf_dir, "rate_setters", ["acct_nbr", "rssd_id"]),
+    )

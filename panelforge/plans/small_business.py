@@ -85,6 +85,45 @@ def size_band_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return size_bands(aggregate_records(read_table(spark, sf_dir, LINES, ["line"])))
 
 
+def area_totals(lines: DataFrame) -> DataFrame:
+    """Loans per table and year for the nation, each state and each census tract.
+
+    Nation and states sum the county total lines, tracts the detail lines. A line without a
+    state or county counts for the nation only. Each line names the areas it counts for, so one
+    aggregation covers all three levels.
+    """
+    kept = lines.where(F.trim(F.substring("line", 1, 5)).isin(*AGGREGATE_TABLES))
+    records = cut_fixed_width(kept, "line", AGGREGATE_LAYOUT)
+    placed = (F.col("state") != "") & (F.col("county") != "")
+    is_total = F.col("report_level").try_cast("int") == COUNTY_TOTAL_LEVEL
+    is_detail = (F.col("report_level") == "") & (F.col("census_tract") != "")
+    tract = F.concat("state", "county", F.lpad(F.replace("census_tract", F.lit("."), F.lit("")), 6, "0"))
+
+    def area(counts: F.Column, level: str, name: F.Column) -> F.Column:
+        return F.when(counts, F.struct(F.lit(level).alias("level"), name.alias("area")))
+
+    areas = F.array(
+        area(is_total, "nation", F.lit("US")),
+        area(is_total & placed, "state", F.col("state")),
+        area(is_detail & placed, "tract", tract),
+    )
+    return (
+        records.withColumn("_area", F.explode(F.array_compact(areas)))
+        .groupBy("table_id", F.col("activity_year").cast("int").alias("activity_year"), "_area.level", "_area.area")
+        .agg(
+            F.sum(F.col("v1") + F.col("v3") + F.col("v5")).alias("loans"),
+            F.sum(F.col("v2") + F.col("v4") + F.col("v6")).alias("amount_k"),
+            F.sum("v7").alias("small_firm_loans"),
+            F.sum("v8").alias("small_firm_amount_k"),
+        )
+    )
+
+
+def small_business_area_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loan totals of the nation, states and census tracts under ``sf_dir``."""
+    return area_totals(read_table(spark, sf_dir, LINES, ["line"]))
+
+
 def _long(records: DataFrame) -> DataFrame:
     return records.unpivot(["table_id", "activity_year", "county_fips", "report_level"], VALUE_FIELDS, "field", "value")
 
@@ -111,31 +150,43 @@ def check_detail_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
     return detail_sums(aggregate_records(read_table(spark, sf_dir, LINES, ["line"])))
 
 
-def control_totals(records: DataFrame, expected: DataFrame | None = None) -> DataFrame:
-    """Zero-filled sums of each table, year and field against control totals.
+# What each value field of an aggregate line is called in the published control totals.
+CONTROL_FIELDS = {
+    "v1": "num_loans_lt_100k",
+    "v2": "amt_loans_lt_100k",
+    "v3": "num_loans_100k_250k",
+    "v4": "amt_loans_100k_250k",
+    "v5": "num_loans_250k_1m",
+    "v6": "amt_loans_250k_1m",
+    "v7": "num_loans_rev_lt_1m",
+    "v8": "amt_loans_rev_lt_1m",
+}
+
 
-    ``expected`` holds (table_id, activity_year, field, expected). Without it,
-    the control totals are the county total lines of the same files, so the
-    check asks whether the detail lines add up to what the files publish.
+def control_totals(records: DataFrame, published: DataFrame) -> DataFrame:
+    """Zero-filled sums of the county total lines per table, year and field against published totals.
+
+    ``published`` holds (table_id, activity_year, field, published); a figure published in
+    instalments is their sum. ``total_num`` and ``total_amt`` add up the three size bands.
     """
-    long = _long(records)
     keys = ["table_id", "activity_year", "field"]
-    ours = long.where(F.col("report_level") == "").groupBy(*keys).agg(F.sum(F.coalesce("value", F.lit(0))).alias("ours"))
-    if expected is None:
-        level = F.trim("report_level").try_cast("int")
-        expected = long.where(level == COUNTY_TOTAL_LEVEL).groupBy(*keys).agg(
-            F.sum(F.coalesce("value", F.lit(0))).alias("expected")
-        )
-    j = ours.join(expected, keys, "full")
+    values = {name: F.coalesce(v, F.lit(0)) for v, name in CONTROL_FIELDS.items()}
+    values["total_num"] = values["num_loans_lt_100k"] + values["num_loans_100k_250k"] + values["num_loans_250k_1m"]
+    values["total_amt"] = values["amt_loans_lt_100k"] + values["amt_loans_100k_250k"] + values["amt_loans_250k_1m"]
+    totals = records.where(F.col("report_level").try_cast("int") == COUNTY_TOTAL_LEVEL)
+    sums = totals.groupBy("table_id", "activity_year").agg(*[F.sum(v).alias(name) for name, v in values.items()])
+    ours = sums.unpivot(["table_id", "activity_year"], list(values), "field", "ours")
+    j = ours.join(published.groupBy(*keys).agg(F.sum("published").alias("published")), keys, "full")
     return j.select(
         *keys,
         "ours",
-        "expected",
-        (F.col("ours") - F.col("expected")).alias("difference"),
-        F.when(F.col("ours") == F.col("expected"), "ok").otherwise("fail").alias("status"),
+        "published",
+        (F.col("ours") - F.col("published")).alias("difference"),
+        F.when(F.col("ours") == F.col("published"), "ok").otherwise("fail").alias("status"),
     )
 
 
 def check_control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Control-total check of the aggregate tables under ``sf_dir``."""
-    return control_totals(aggregate_records(read_table(spark, sf_dir, LINES, ["line"])))
+    records = aggregate_records(read_table(spark, sf_dir, LINES, ["line"]))
+    return control_totals(records, read_table(spark, sf_dir, "small_business_controls"))

@@ -136,6 +136,11 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was committed: a snapshot leaves a marker, period writes leave their periods."""
+    return path_exists(spark, f"{path}/_SUCCESS") or any("=" in folder for folder in list_subfolders(spark, path))
+
+
 # ---------------------------------------------------------------------------
 # Build ledger
 # ---------------------------------------------------------------------------

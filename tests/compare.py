@@ -21,6 +21,7 @@ TABLES = [
     "tax_zip",
     "listed_links",
     "small_business_lines",
+    "lender_lines",
 ]
 
 

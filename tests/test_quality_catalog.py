@@ -32,13 +32,13 @@ def test_ledger_has_one_row_per_period_and_upserts(spark, sf_tiny):
     assert len(again) == len(first) and (again["built_at"].min() >= first["built_at"].min())
 
 
-def test_register_panels_exposes_views(spark, sf_tiny):
+def test_register_panels_exposes_published_files(spark, sf_tiny):
     listing = {r["name"]: r["rows"] for r in catalog.register_panels(spark, sf_tiny).collect()}
-    assert "bank_panel" in listing and "mortgage_panel" in listing
-    joined = spark.sql(
-        "SELECT count(*) FROM bank_panel b JOIN holding_panel h ON b.date = h.date"
-    ).first()[0]
-    assert joined >= 0
+    assert set(catalog.published_panels()) < set(listing)
+    joined = spark.sql("SELECT count(*) FROM bank_panel b JOIN holding_panel h ON b.date = h.date").first()[0]
+    assert joined > 0
+    for name in catalog.published_panels():
+        assert all("/panelforge/" in f for f in spark.table(name).inputFiles()), name
 
 
 def test_row_count_warns_off_published(spark, sf_small):

@@ -7,14 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import zipfile
 
 from pyspark.sql import functions as F
 
 from panelforge.functions import codes as C
 from panelforge.functions import parse as P
 from panelforge.operators.joins import merge_column_parts
-from panelforge.sources import archives, text
+from panelforge.sources import sheets, text
 
 
 def test_lenient_casts(spark):
@@ -87,32 +86,13 @@ def test_json_pages(spark, tmp_path):
     assert [tuple(r) for r in got] == [("1", "2020"), ("2", "2020")]
 
 
-def test_zip_members_and_workbook(spark, tmp_path):
-    arc = tmp_path / "call_2020.zip"
-    with zipfile.ZipFile(arc, "w") as zf:
-        zf.writestr("small.txt", "a")
-        zf.writestr("big.txt", "b" * 100)
-        zf.writestr("readme.txt", "r" * 500)
-    got = archives.extract_zip_members(spark, [str(arc)], str(tmp_path / "out"), pick="txt").collect()
-    assert sorted(r["member"] for r in got) == ["big.txt", "small.txt"]
-    book = tmp_path / "zip.xlsx"
-    sheet = (
-        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
-        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
-        '<row r="2"><c r="A2"><v>1001</v></c><c r="B2" t="inlineStr"><is><t>**</t></is></c><c r="E2"><v>250</v></c></row>'
-        "</sheetData></worksheet>"
-    )
-    shared = '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><t>ZIPCODE</t></si><si><t>N1</t></si></sst>'
-    with zipfile.ZipFile(book, "w") as zf:
-        zf.writestr("xl/worksheets/sheet1.xml", sheet)
-        zf.writestr("xl/sharedStrings.xml", shared)
-    (tmp_path / "broken.xlsx").write_text("not a workbook")
-    cells = archives.scan_workbooks(spark, [str(book), str(tmp_path / "broken.xlsx")])
-    assert cells.count() == 2
-    named = archives.header_table(cells, "zipcode").first()
-    assert named["values"]["zipcode"] == "1001"
-    rows = archives.extract_report_rows(cells).collect()
-    assert [(r["zipcode"], r["n1"], r["a00100"]) for r in rows] == [("01001", None, 250)]
+def test_sheet_rows_become_tables(spark):
+    rows = [("zip", 1, ["ZIPCODE", "N1"]), ("zip", 2, ["1001", "**", None, None, "250"]), ("notes", 1, ["remark"])]
+    cells = spark.createDataFrame(rows, "file string, row int, cells array<string>")
+    named = sheets.header_table(cells, "zipcode").collect()
+    assert [r["values"]["zipcode"] for r in named] == ["1001"]
+    got = sheets.extract_report_rows(cells).collect()
+    assert [(r["zipcode"], r["n1"], r["a00100"]) for r in got] == [("01001", None, 250)]
 
 
 def test_merge_column_parts_keeps_every_filer(spark):
@@ -129,12 +109,3 @@ def test_files_with_different_headers_union_by_name(spark, tmp_path):
     b.write_text("amount|year|lien\n20|2019|1\n")
     got = text.scan_by_header(spark, [str(a), str(b)]).orderBy("year").collect()
     assert [(r["year"], r["amount"], r["lien"]) for r in got] == [("2005", "10", None), ("2019", "20", "1")]
-
-
-def test_zip_largest_member(spark, tmp_path):
-    arc = tmp_path / "lar_2019.zip"
-    with zipfile.ZipFile(arc, "w") as zf:
-        zf.writestr("part1.txt", "x" * 10)
-        zf.writestr("part2.txt", "y" * 30)
-    got = archives.extract_zip_members(spark, [str(arc)], str(tmp_path / "out"), pick="largest").collect()
-    assert [r["member"] for r in got] == ["part2.txt"] and open(got[0]["path"]).read() == "y" * 30

@@ -24,6 +24,8 @@ LEARNER_ROWS = 4_000
 PASSES = 3
 STEMS = (5, 7)
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.0
+# Text whose features are held at a time; they take some 50 times its size. A longer text is taken alone.
+SLICE_BYTES = 1 << 20
 
 
 def _features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +48,7 @@ def _learner(bits: int, passes: int, alpha: float, beta: float, l1: float, l2: f
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", SLICE_BYTES):
                 slots, rows = _features(batch.column("text"), bits)
                 pairs = np.unique(rows << bits | slots)
                 cuts = np.searchsorted(pairs >> bits, np.arange(batch.num_rows + 1))
@@ -123,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: dict[int, float], bits: int = BITS) -
         weights = np.zeros(1 << bits, np.float32)
         weights[held.value[0]] = held.value[1]
         for whole in batches:
-            for batch in slices(whole, "_text"):
+            for batch in slices(whole, "_text", SLICE_BYTES):
                 found, rows = _features(batch.column("_text"), bits)
                 used = weights[found] != 0
                 pairs = np.unique(rows[used] << bits | found[used])

@@ -102,6 +102,8 @@ def train_toxicity(
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     learned = (
         examples.repartition(learners, F.xxhash64("doc_id"))
+        # Rows arrive in any order, and the order in which they are learned changes the weights.
+        .sortWithinPartitions("doc_id", "text")
         .select("text", "toxic")
         .mapInArrow(_learner(bits, PASSES, ALPHA, BETA, L1, L2), "slot bigint, weight double")
     )

@@ -4,6 +4,9 @@ Every distinct shingle set gets a MinHash signature, cut into several trees. Eac
 one sorted order of its signature part, so the neighbours of a set are the ones that share
 the longest prefix with it: deep where many sets are alike, shallow where few are. Neighbours
 that share at least ``MIN_DEPTH`` values become candidates; their full sets decide.
+
+Where many sets share those values, a set has more relatives than neighbours. If such sets are
+still in different groups after that, all of them are compared with each other.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ TREES = 16
 DEPTH = 6
 MIN_DEPTH = 2
 NEIGHBOURS = 2
+# Many sets with one prefix are compared in blocks of about so many shingles.
+BLOCK_SHINGLES = 1 << 17
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -98,16 +103,18 @@ def _tree_neighbours(min_depth: int, neighbours: int):
             key = batch.column("set_key").to_numpy()
             if tail is not None:
                 tree, head, key = (np.concatenate(x) for x in zip(tail, (tree, head, key)))
-            left, right = [], []
+            # The task's outer rows may have all their company elsewhere, so they are named by themselves.
+            left, right = [key[-1:]], [key[-1:]]
+            if tail is None:
+                left, right = [key[:1], key[-1:]], [key[:1], key[-1:]]
             for k in range(1, min(neighbours, len(key) - 1) + 1):
                 near = (tree[k:] == tree[:-k]) & (head[k:] == head[:-k])
                 left.append(key[:-k][near])
                 right.append(key[k:][near])
             tail = (tree[-neighbours:], head[-neighbours:], key[-neighbours:])
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            a, b = np.concatenate(left), np.concatenate(right)
+            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return run
 
@@ -140,6 +147,65 @@ def _confirmed(percent: int):
     return run
 
 
+def _bridges(percent: int):
+    """Links between components among the sets of one cell, enough to join all that belong together."""
+
+    def run(cell: pa.Table) -> pa.Table:
+        component = cell.column("component").to_numpy().copy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in cell.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Sets of widespread shingles go first: an original joins all its copies in one step.
+        spread = np.add.reduceat(times[code], starts) / sizes
+        mine, found = np.zeros(len(times), np.uint8), []
+        for i in np.argsort(-spread, kind="stable"):
+            other = component != component[i]
+            if not other.any():
+                break
+            own = code[starts[i] : ends[i]]
+            mine[own] = 1
+            common = np.add.reduceat(mine[code], starts, dtype=np.int64)
+            mine[own] = 0
+            near = np.unique(component[other & (100 * common >= percent * (sizes + sizes[i] - common))])
+            found += [(component[i], x) for x in near]
+            component[np.isin(component, near)] = component[i]
+        links = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return run
+
+
+def _crowds(sets: DataFrame, trees: int, depth: int) -> DataFrame:
+    """``prefix, low, high, set_key, component``: cells of sets to compare, for prefixes with more sets than neighbours.
+
+    Only prefixes whose sets are in different components count. Each block of a prefix meets
+    every other block in a cell of its own, so a common prefix is spread over many tasks.
+    """
+    prefix = F.expr(f"xxhash64(tree, substring(signature, {4 * depth} * tree + 1, {4 * MIN_DEPTH}))")
+    tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
+    prefixes = sets.select("*", tree).select(prefix.alias("prefix"), "set_key", "component", "n_shingles")
+    crowded = (
+        prefixes.groupBy("prefix")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("component").alias("first"),
+            F.max("component").alias("last"),
+            F.sum("n_shingles").alias("size"),
+        )
+        .where(f"n > {NEIGHBOURS + 1} and first < last")
+        .select("prefix", F.expr(f"least(n, ceil(size / {BLOCK_SHINGLES}))").alias("blocks"))
+    )
+    return (
+        prefixes.join(crowded, "prefix")
+        .withColumn("own", F.expr("pmod(set_key, blocks)"))
+        .withColumn("met", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .where("own <> met or blocks = 1")
+        .select("prefix", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "set_key", "component")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, words: int = WORDS, percent: int = 75, trees: int = TREES, depth: int = DEPTH
 ) -> DataFrame:
@@ -165,6 +231,7 @@ def near_duplicate_groups(
         .agg(
             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("one"),
             F.first("signature").alias("signature"),
+            F.first("n_shingles").alias("n_shingles"),
         )
     )
     part = F.expr(f"substring(signature, {4 * depth} * tree + 1, {4 * depth})")
@@ -175,7 +242,7 @@ def near_duplicate_groups(
         .sortWithinPartitions("tree", "path", "set_key")
         .select("tree", F.xxhash64(F.expr(f"substring(path, 1, {4 * MIN_DEPTH})")).alias("head"), "set_key")
     )
-    pairs = order.mapInArrow(_tree_neighbours(MIN_DEPTH, NEIGHBOURS), "a bigint, b bigint").where("a <> b")
+    pairs = order.mapInArrow(_tree_neighbours(MIN_DEPTH, NEIGHBOURS), "a bigint, b bigint")
     pairs = pairs.distinct().checkpoint()
     wanted = (
         pairs.select(F.explode(F.array("a", "b")).alias("set_key"))
@@ -188,17 +255,25 @@ def near_duplicate_groups(
         .join(wanted.alias("w"), F.expr("d.text_key = w.text_key and d.doc_id <=> w.doc_id"))
         .select("w.set_key", "d.text")
     )
-    full = texts.mapInArrow(_full_sets(words), "set_key bigint, shingles binary").dropDuplicates(["set_key"])
+    full = texts.mapInArrow(_full_sets(words), "set_key bigint, shingles binary").dropDuplicates(["set_key"]).checkpoint()
     links = (
-        pairs.join(full.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+        pairs.where("a <> b")
+        .join(full.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
         .join(full.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
         .select("a", "b", "x", "y")
         .mapInArrow(_confirmed(percent), "a bigint, b bigint")
     )
     roots = connected_components(links)
-    named = (
-        one.join(roots, F.col("set_key") == F.col("node"), "left")
-        .select("set_key", F.coalesce("root", "set_key").alias("component"), F.col("one.doc_id").alias("first"))
+    joined = one.join(roots, F.col("set_key") == F.col("node"), "left").withColumn("component", F.coalesce("root", "set_key"))
+    crowds = _crowds(joined.select("set_key", "component", "n_shingles", "signature"), trees, depth)
+    bridges = (
+        crowds.join(full, "set_key")
+        .groupBy("prefix", "low", "high")
+        .applyInArrow(_bridges(percent), "a bigint, b bigint")
+    )
+    merged = connected_components(bridges).select(F.col("node").alias("component"), F.col("root").alias("whole"))
+    named = joined.join(merged, "component", "left").select(
+        "set_key", F.coalesce("whole", "component").alias("component"), F.col("one.doc_id").alias("first")
     )
     lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = named.join(lowest, "component").select("set_key", "component", "component_id")

@@ -42,6 +42,21 @@ def test_matches_every_pair(spark, documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_copies_that_only_resemble_their_original(spark):
+    # Made-up copies: each changes 4 words of 200, so two copies share too little to be linked themselves.
+    original = [f"word{k}" for k in range(200)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 1001):
+        copy = list(original)
+        for k in range(4):
+            copy[(i * 7 + k * 50 + i // 50 * k) % 190 + 5] = f"new{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    want = brute_groups(dict(rows[:1] + rows[1::40]))
+    assert {component for _, component in want.values()} == {0}
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
 def test_odd_rows(odd_documents):
     got = near_duplicate_groups(odd_documents).collect()
     assert len(got) == 13

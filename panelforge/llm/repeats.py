@@ -27,7 +27,8 @@ LAST_ID = (1 << 63) - 1
 # Anchors travel as 48-bit numbers. Two that collide only cost a comparison of their passages.
 SHORT = np.uint64(16)
 # Tells texts under one id apart; never null, so no filter on it splits the exchange in two.
-TEXT_KEY = "coalesce(int(pmod(xxhash64(text), {})), 0)"
+TEXT_KEY = "xxhash64(text)"
+NO_KEY = "coalesce(pmod(xxhash64(text), 1), 0L)"
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -275,7 +276,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # Without repeated ids there is nothing to tell apart, and a key that is always 0 takes no room
     # in the exchanges. A literal would be folded into the joins and keep them from sharing one.
     repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    text_key = F.expr(TEXT_KEY.format(1 << 20 if repeated else 1))
+    text_key = F.expr(TEXT_KEY if repeated else NO_KEY)
     # The same exchange of the texts serves both joins below.
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("_id"),
@@ -284,7 +285,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         *others,
     ).repartition("_id", "_text_key")
     long = texts.select(F.col("_id").alias("id"), F.col("_text_key").alias("text_key"), F.col("_text").alias("text"))
-    place = "anchor bigint, id bigint, text_key int, start int, n int"
+    place = "anchor bigint, id bigint, text_key bigint, start int, n int"
     runs = (
         docs.select(
             F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("id"),
@@ -305,7 +306,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .mapInArrow(_cut_passages(window), place + ", passage binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id", "text_key", "start")
-        .mapInArrow(_find_repeats(window), "id bigint, text_key int, begin int, end int")
+        .mapInArrow(_find_repeats(window), "id bigint, text_key bigint, begin int, end int")
         .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"))
         .agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
     )

@@ -31,6 +31,16 @@ def test_matches_every_window(spark, documents):
     assert got == brute_left(rows)
 
 
+def test_many_texts_without_an_id(spark):
+    # Made-up texts of random letters; every other one ends in the same passage.
+    shared = "".join(f"shared{k:04}" for k in range(12))
+    rows = spark.range(6000).selectExpr("cast(null as bigint) doc_id", "id n", f"sha2(string(id), 512) || if(id % 2 = 0, '{shared}', '') text")
+    got = {r.n: r.n_removed for r in remove_repeats(rows).collect()}
+    assert len(got) == 6000 and not any(got[n] for n in range(1, 6000, 2))
+    assert sorted(got[n] >= len(shared) for n in range(0, 6000, 2)) == [False] + [True] * 2999
+    assert max(got.values()) < len(shared) + 10
+
+
 def test_odd_rows(odd_documents):
     got = remove_repeats(odd_documents).collect()
     assert len(got) == 13

@@ -75,26 +75,29 @@ def _descend(
 
 
 def _searcher(k: int, last_only: bool):
-    """Search blocks of queries in blocks of candidates; ``last_only`` returns just each k-th score."""
+    """Search blocks of queries in blocks of candidates; ``last_only`` returns the queries with just each k-th score."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 width = row["width"]
-                own, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
+                own, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"] or b"", np.int64)
                 queries = np.frombuffer(row["queries"]).reshape(len(own), width)
-                vectors = np.frombuffer(row["vectors"]).reshape(len(ids), width)
+                vectors = np.frombuffer(row["vectors"] or b"").reshape(len(ids), width)
                 floor = np.frombuffer(row["floor"]) if row["floor"] else np.full(len(own), -np.inf)
                 best = _Best(own, floor, k)
-                root = _Ball(vectors, np.arange(len(ids)))
-                _descend(root, ids, vectors, queries, np.linalg.norm(queries, axis=1), np.arange(len(own)), best)
+                if len(ids):
+                    root = _Ball(vectors, np.arange(len(ids)))
+                    _descend(root, ids, vectors, queries, np.linalg.norm(queries, axis=1), np.arange(len(own)), best)
                 if last_only:
                     columns = [
                         pa.array([row["query_part"]], pa.int64()),
                         pa.array([width], pa.int32()),
+                        pa.array([row["query_ids"]], pa.binary()),
+                        pa.array([row["queries"]], pa.binary()),
                         pa.array([best.scores[:, -1].tobytes()], pa.binary()),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["query_part", "width", "floor"])
+                    yield pa.RecordBatch.from_arrays(columns, ["query_part", "width", "query_ids", "queries", "floor"])
                     continue
                 good = (best.scores >= floor[:, None]) & np.isfinite(best.scores)
                 columns = [np.repeat(own, good.sum(1)), best.ids[good], best.scores[good].astype(np.int64)]
@@ -122,14 +125,14 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     long = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     seeds = candidates.orderBy(long.desc(), "vec_id").limit(SEED_ROWS).coalesce(1).mapInArrow(pack_vectors(SEED_ROWS), PACKED)
     shards = candidates.mapInArrow(pack_vectors(SHARD_ROWS), PACKED)
-    start = (
-        blocks.join(F.broadcast(seeds), "width")
+    # The scores stay in the row of their queries: packed again, a block may hold them in another order.
+    started = (
+        blocks.join(F.broadcast(seeds), "width", "left")
         .withColumn("floor", F.lit(None).cast("binary"))
-        .mapInArrow(_searcher(k, True), "query_part bigint, width int, floor binary")
+        .mapInArrow(_searcher(k, True), "query_part bigint, width int, query_ids binary, queries binary, floor binary")
     )
     found = (
-        blocks.join(start, ["query_part", "width"], "left")
-        .join(shards, "width")
+        started.join(shards, "width")
         .repartition("query_part", "part")
         .mapInArrow(_searcher(k, False), "query_id bigint, vec_id bigint, score bigint")
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 NARRATORS = ("system",)
 TURNS_PER_TEXT = 512
@@ -31,6 +32,32 @@ def _segment(turn: Column, speaker: Column, narrators: tuple[str, ...]) -> Colum
     )
 
 
+def _parts(conversations: DataFrame, narrators: tuple[str, ...], turns_per_text: int) -> DataFrame:
+    """``conversations`` with the ``part`` of each turn; the narrators' opening turns are in every part.
+
+    Turns are counted, so gaps in their numbers and the number they start from do not matter.
+    """
+    spoken = ~F.coalesce(F.col("role").isin(*narrators), F.lit(False))
+    numbers = conversations.groupBy("conv_id", "turn").agg(F.max(spoken).alias("spoken"))
+    nth = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first())) - 1
+    # A number per ``turns_per_text`` turns of long conversations, so small enough for every task.
+    long = (
+        numbers.withColumn("nth", nth)
+        .groupBy(F.col("conv_id").alias("_conv"))
+        .agg(
+            F.collect_list(F.when((F.col("nth") > 0) & (F.col("nth") % turns_per_text == 0), F.col("turn"))).alias("_starts"),
+            F.min(F.when(F.col("spoken"), F.struct("turn"))).alias("_spoken"),
+        )
+        .where(F.size("_starts") > 0)
+    )
+    own = F.coalesce(F.size(F.filter("_starts", lambda start: start <= F.col("turn"))), F.lit(0))
+    opening = ~spoken & (F.struct("turn") <= F.col("_spoken"))
+    parts = F.when(opening, F.sequence(F.lit(0), F.size("_starts"))).otherwise(F.array(F.greatest(own, F.lit(0))))
+    return conversations.join(F.broadcast(long), F.col("conv_id").eqNullSafe(F.col("_conv")), "left").select(
+        "conv_id", "turn", "role", "text", F.explode(parts.cast("array<bigint>")).alias("part")
+    )
+
+
 def rotate_perspectives(
     conversations: DataFrame, narrators: tuple[str, ...] = NARRATORS, turns_per_text: int = TURNS_PER_TEXT
 ) -> DataFrame:
@@ -40,15 +67,15 @@ def rotate_perspectives(
     their end marks; all other characters are masked. Roles in ``narrators`` (such as system
     prompts) keep their role and get no text of their own. A null role speaks as "unknown", a
     null text is empty. Exact repeats of a turn count once; different rows with one turn number
-    follow each other by role and text. Conversations longer than ``turns_per_text`` turn
-    numbers are cut into parts, so no text grows without bound; null turn numbers come first.
-    A speaker without turns in a part gets no text for it. Rows with a null ``conv_id`` belong
+    follow each other by role and text. Conversations with more than ``turns_per_text`` different
+    turn numbers are cut into parts of so many; null turn numbers come first. Every part begins
+    with what the narrators say before anyone else speaks, and ``n_turns`` counts it. A speaker without turns in a part gets no text for it. Rows with a null ``conv_id`` belong
     together. Other columns are ignored.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_text), F.lit(0)).cast("bigint")
     turns = F.struct("turn", F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
     told = (
-        conversations.groupBy("conv_id", part.alias("part"))
+        _parts(conversations, narrators, turns_per_text)
+        .groupBy("conv_id", "part")
         .agg(F.array_sort(F.collect_set(turns)).alias("turns"))
         .withColumn("turns", F.expr("array_sort(turns, (a, b) -> case when a < b then -1 when a > b then 1 else 0 end)"))
     )

@@ -51,16 +51,16 @@ def repetitions(
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often the mix takes it.
 
     A source's rate is its target over its size. Each document is taken ``floor(rate)`` times,
-    and once more if a hash of ``seed`` and ``doc_id`` falls below the fraction, so reruns
+    and once more if a hash of ``seed``, ``doc_id`` and text falls below the fraction, so reruns
     agree. Null texts have size 0, a null source is a source, and a source without words is
-    taken never. Rows that repeat a ``doc_id`` share its draw. Columns of ``docs`` with these
+    taken never. Rows that repeat both an id and its text share a draw. Columns of ``docs`` with these
     four names are replaced.
     """
     docs = docs.drop("source_size", "target", "copies").withColumn("size", word_count("text"))
     targets = source_targets(docs.select("source", "size"), weights, max_repeats)
     targets = targets.withColumnRenamed("source", "_source")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.expr(f"pmod(xxhash64({int(seed)}, doc_id), {1 << 52}L)") / float(1 << 52)
+    draw = F.expr(f"pmod(xxhash64({int(seed)}, doc_id, text), {1 << 52}L)") / float(1 << 52)
     extra = (draw < rate - F.floor(rate)).cast("int")
     return (
         docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))

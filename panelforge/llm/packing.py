@@ -8,7 +8,6 @@ of the partition is merged in the same way, which leaves one sequence that is no
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,14 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.llm.tokens import ByteVocabulary, words
 from panelforge.llm.words import slices
 
 LENGTH = 1024
 OPEN = 64
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 END = 0
 
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 500_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -35,27 +34,18 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens big
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers, remembering the ids of common words.
 
-    A space after a non-space always starts a new token, so a text without double spaces can
-    be encoded word by word. Other texts are encoded whole.
+    A special token's name inside a text becomes that token, as the vocabulary's tokenizer has it.
     """
 
     def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self._encode = tiktoken.Encoding(
-            "byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        self._vocabulary = ByteVocabulary(path)
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+        return np.array(self._vocabulary.encode(text), "<u4").tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        if not text or "  " in text:
-            return self._ids(text)
-        first, *rest = text.split(" ")
+    def _plain(self, text: str) -> bytes:
+        first, *rest = words(text)
         known = self._known
         out = [self._ids(first)]
         for word in rest:
@@ -69,6 +59,13 @@ class Encoder:
             out.append(ids)
         return b"".join(out)
 
+    def __call__(self, text: str) -> bytes:
+        special = self._vocabulary.special
+        parts = self._vocabulary.split_special(text)
+        return b"".join(
+            np.array([special[part]], "<u4").tobytes() if i % 2 else self._plain(part) for i, part in enumerate(parts)
+        )
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
@@ -122,7 +119,7 @@ class Windows:
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH, open_windows: int = OPEN) -> DataFrame:
     """One row per piece of a document: where it starts there, its ids, its sequence and offset.
 
-    ``vocabulary`` is the path of a byte-level BPE rank file that every worker can read. A
+    ``vocabulary`` is the path of a byte-level BPE tokenizer's JSON file that every worker can read. A
     document is the ids of its text and one end id (0); null and empty texts are just the end.
     ``ids`` holds little-endian unsigned 32-bit numbers. Each id is in exactly one piece, all
     sequences are full but the last of a partition, and an empty table gives none. Sequence

@@ -91,8 +91,8 @@ def test_packing_round_trip(spark, documents, odd_documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    extra = [(10**6, "a  b   c \n\n d <|endoftext|> x"), (10**6 + 1, None), (10**6 + 2, " "), (10**6 + 3, "don't\t stop  ")]
+    odd = ["a  b   c \n\n d <|endoftext|> x", None, " ", "don't\t stop  ", "Prix \u00a0 \u00a0 10", "a \u00a0\u00a0 10 \u2003 b"]
+    extra = [(10**6 + i, text) for i, text in enumerate(odd)]
     df = documents.select("doc_id", "text").unionByName(spark.createDataFrame(extra, "doc_id bigint, text string"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(df, VOCABULARY).collect():
@@ -172,3 +172,11 @@ def test_search_matches_all_scores(spark):
         assert got[q] == [(i, scores[i]) for i in order]
     assert set(got) == set(range(0, 700, 50))
     assert search.top_inner_products(df.limit(0), df).count() == 0
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"text number {i}", "a") for i in range(1000)] + [(i, "word " * 30, "b") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for r in mixing.repetitions(docs).groupBy("source").agg({"target": "max"}).collect():
+        own = mixing.repetitions(docs).where(f"source = '{r.source}'").selectExpr("sum(size * copies)").first()[0]
+        assert own == pytest.approx(r["max(target)"], rel=0.1)

@@ -2,8 +2,9 @@
 
 Both tokenizers cut the same bytes. Where a token of each ends at the same byte, the two are linked and a
 group closes: the smallest stretch that both vocabularies can express in whole tokens. Batches stay in Arrow:
-token lists are flattened with their parent rows, running byte counts give the token ends, and a hash join on
-document and end finds the ends in common.
+token lists are flattened with their parent texts, running byte counts give the token ends, and a hash join on
+text and end finds the ends in common. No token spans two words, so the texts aligned are the distinct words of
+a batch, each once, and documents are put together from them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,73 +25,126 @@ from panelforge.llm.words import slices
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
+WORDS_AT_ONCE = 500
+# Words whose tokens a worker keeps.
+REMEMBERED = 400_000
 
 
 LINKS = "byte_id int, piece_id int, links bigint"
 _TEXT = pa.large_string()
 
 
-@lru_cache(maxsize=1)
-def _vocabularies(byte_path: str, piece_path: str) -> tuple[ByteVocabulary, PieceVocabulary]:
-    return ByteVocabulary(byte_path), PieceVocabulary(piece_path)
-
-
-@lru_cache(maxsize=2)
-def _numerals(size: int) -> pa.Array:
-    return pa.array([str(i) for i in range(size)], _TEXT)
-
-
 class Tokens:
-    """One tokenizer's tokens over a batch: their ids, and the document and last byte of each."""
+    """One tokenizer's tokens over many texts, given as a list of ids each."""
 
-    def __init__(self, of_word: list[list[int]], words: pa.Array, document: pa.Array, sizes: np.ndarray):
-        lists = pa.array(of_word, pa.list_(pa.int32())).take(words)
+    def __init__(self, lists: pa.Array, sizes: np.ndarray):
         self.ids = lists.flatten()
-        self.document = document.take(pc.list_parent_indices(lists))
-        rows = self.document.to_numpy()
+        self.text = pc.list_parent_indices(lists).to_numpy()
         so_far = np.cumsum(sizes[self.ids.to_numpy()])
-        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        first = np.flatnonzero(np.diff(self.text, prepend=-1))
         before = np.concatenate([[0], so_far])[first]
-        ends = so_far - np.repeat(before, np.diff(first, append=len(rows)))
-        self.ends = pa.table({"document": self.document, "end": ends, "at": np.arange(len(rows))})
-        self.closing = np.zeros(len(rows), bool)
-
-    def groups(self) -> pa.Array:
-        """The ids of every group, separated by commas; each closing token ends one."""
-        offsets = np.concatenate([[0], np.flatnonzero(self.closing) + 1])
-        names = _numerals(int(pc.max(self.ids).as_py() or 0) + 1).take(self.ids)
-        return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets), names), pa.scalar(",", _TEXT))
+        ends = so_far - np.repeat(before, np.diff(first, append=len(so_far)))
+        self.ends = pa.table({"text": self.text, "end": ends, "at": np.arange(len(ends))})
+
+    def groups(self, closing: np.ndarray) -> pa.Array:
+        """The ids of every group, separated by commas; ``closing`` marks the last token of each."""
+        offsets = np.concatenate([[0], np.flatnonzero(closing) + 1])
+        names = _numerals(1 << int(pc.max(self.ids).as_py() or 0).bit_length()).take(self.ids)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), names), ",")
+
+
+def _align(left: Tokens, right: Tokens, texts: int) -> pa.Table:
+    """For every text: the pairs of ids that end together, as one number each, and its groups as text."""
+    shared = left.ends.join(right.ends, ["text", "end"], join_type="inner", right_suffix="_right", use_threads=False)
+    closing, other = np.zeros(len(left.ids), bool), np.zeros(len(right.ids), bool)
+    closing[shared["at"].to_numpy()] = True
+    other[shared["at_right"].to_numpy()] = True
+    pairs = left.ids.to_numpy()[closing].astype(np.int64) << 32 | right.ids.to_numpy()[other]
+    groups = pc.binary_join_element_wise(left.groups(closing), right.groups(other), "|")
+    offsets = pa.array(np.cumsum([0, *np.bincount(left.text[closing], minlength=texts)]), pa.int32())
+    return pa.table(
+        {
+            "pairs": pa.ListArray.from_arrays(offsets, pa.array(pairs)),
+            "groups": pc.binary_join(pa.ListArray.from_arrays(offsets, groups), ";"),
+        }
+    )
 
 
-def _align(texts: pa.Array, a: ByteVocabulary, b: PieceVocabulary) -> tuple[Tokens, Tokens]:
-    """Tokens of both vocabularies, marked where they end together; ``document`` is the row in ``texts``.
+class Lexicon:
+    """Aligned words, each with a space before it, remembered from batch to batch.
 
-    A text whose pieces do not join to the text itself has no tokens, in either vocabulary.
+    ``words`` has a row for each: how many tokens it has in either vocabulary, its linked pairs and its groups,
+    and whether its pieces join to something else.
     """
-    parts = [words(text) if text else [] for text in texts.to_pylist()]
-    document = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    coded = pa.array([word for p in parts for word in p], pa.string()).dictionary_encode()
-    known = coded.dictionary.to_pylist()
-    pieces = b.encode(known)
-    changed = [b"".join([b.bytes[i] for i in ids]) != b" " + word.encode() for ids, word in zip(pieces, known)]
-    at = coded.indices.to_numpy()
-    lossy = np.unique(document[np.array(changed, bool)[at]])
-    kept = ~np.isin(document, lossy)
-    at, document = pa.array(at[kept]), pa.array(document[kept])
-    left = Tokens([a.encode(" " + word) for word in known], at, document, a.sizes)
-    right = Tokens(pieces, at, document, b.sizes)
-    shared = left.ends.join(
-        right.ends, ["document", "end"], join_type="inner", right_suffix="_right", use_threads=False
-    )
-    left.closing[shared["at"].to_numpy()] = True
-    right.closing[shared["at_right"].to_numpy()] = True
-    return left, right
+
+    def __init__(self, byte_path: str, piece_path: str):
+        self._bytes, self._pieces = ByteVocabulary(byte_path), PieceVocabulary(piece_path)
+        self._known: dict[str, int] = {}
+        self.words: pa.Table | None = None
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all texts, as rows of ``words``, and the text of each.
+
+        A text whose pieces do not join to the text itself has no words.
+        """
+        parts = [words(text) if text else [] for text in texts.to_pylist()]
+        document = np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), np.int64, len(parts)))
+        coded = pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode()
+        word = self._rows(coded.dictionary)[coded.indices.to_numpy()]
+        changed = self.words["changed"].to_numpy()
+        kept = ~np.isin(document, document[changed[word]])
+        return word[kept], document[kept]
+
+    def _rows(self, found: pa.Array) -> np.ndarray:
+        if len(self._known) > REMEMBERED:
+            self._known, self.words = {}, None
+        listed = found.to_pylist()
+        new = pa.array([word for word in listed if word not in self._known], pa.string())
+        if len(new) or self.words is None:
+            added = self._add(new)
+            self.words = pa.concat_tables([self.words, added]).combine_chunks() if self.words else added
+        return np.fromiter(map(self._known.__getitem__, listed), np.int64, len(listed))
+
+    def _add(self, new: pa.Array) -> pa.Table:
+        """Encode ordinary words as one text, and alone those that white space or the mark for a space could tie to others."""
+        ordinary = pc.and_not(pc.equal(pc.utf8_trim_whitespace(new), new), pc.match_substring(new, "▁"))
+        ordinary = pc.and_(ordinary, pc.greater(pc.binary_length(new), 0))
+        together, alone = new.filter(ordinary), new.filter(pc.invert(ordinary)).to_pylist()
+        ends = np.cumsum(pc.binary_length(together).to_numpy() + 1)
+        some = together.to_pylist()
+        texts = [" ".join(some[i : i + WORDS_AT_ONCE]) for i in range(0, len(some), WORDS_AT_ONCE)]
+        encode, of = self._bytes.encode, self._pieces.bytes
+        pieces = self._pieces.encode(alone)
+        changed = [b"".join([of[i] for i in ids]) != b" " + word.encode() for ids, word in zip(pieces, alone)]
+        left = _lists([encode(" " + t) for t in texts], self._bytes.sizes, ends, [encode(" " + word) for word in alone])
+        right = _lists(self._pieces.encode(texts), self._pieces.sizes, ends, pieces)
+        self._known.update(zip([*some, *alone], range(len(self._known), len(self._known) + len(new))))
+        aligned = _align(Tokens(left, self._bytes.sizes), Tokens(right, self._pieces.sizes), len(new))
+        return (
+            aligned.append_column("n_a", pc.list_value_length(left))
+            .append_column("n_b", pc.list_value_length(right))
+            .append_column("changed", pa.array(np.array([False] * len(some) + changed, bool)))
+        )
+
+
+def _lists(texts: list[list[int]], sizes: np.ndarray, ends: np.ndarray, alone: list[list[int]]) -> pa.Array:
+    """One list of ids for each word: those of ``texts``, cut where words end, then ``alone``."""
+    ids = np.fromiter(chain.from_iterable(texts), np.int32)
+    cuts = np.searchsorted(np.cumsum(sizes[ids]), ends) + 1
+    offsets = np.concatenate([[0], cuts, len(ids) + np.cumsum([len(x) for x in alone], dtype=np.int64)])
+    every = np.concatenate([ids, np.fromiter(chain.from_iterable(alone), np.int32)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(every))
 
 
-def _pairs(left: Tokens, right: Tokens) -> np.ndarray:
-    """The linked ids of every shared end, in order, as one number each."""
-    return left.ids.to_numpy()[left.closing].astype(np.int64) << 32 | right.ids.to_numpy()[right.closing]
+@lru_cache(maxsize=1)
+def _lexicon(byte_path: str, piece_path: str) -> Lexicon:
+    return Lexicon(byte_path, piece_path)
+
+
+@lru_cache(maxsize=32)
+def _numerals(size: int) -> pa.Array:
+    return pa.array([str(i) for i in range(size)])
 
 
 def count_links(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
@@ -100,12 +155,14 @@ def count_links(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = _vocabularies(byte_vocabulary, piece_vocabulary)
+        lexicon = _lexicon(byte_vocabulary, piece_vocabulary)
         so_far = pa.table({"pair": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
-                pairs = _pairs(*_align(batch.column("text"), a, b))
-                here = pa.table({"pair": pairs, "links": np.ones(len(pairs), np.int64)})
+                word, times = np.unique(lexicon.read(batch.column("text"))[0], return_counts=True)
+                pairs = lexicon.words["pairs"].combine_chunks().take(pa.array(word))
+                often = times.astype(np.int64)[pc.list_parent_indices(pairs).to_numpy()]
+                here = pa.table({"pair": pairs.flatten(), "links": often})
                 merged = pa.concat_tables([so_far, here]).group_by("pair", use_threads=False)
                 so_far = merged.aggregate([("links", "sum")]).rename_columns({"links_sum": "links"})
         pair = so_far["pair"].to_numpy()
@@ -141,29 +198,41 @@ def align_documents(docs: DataFrame, links: DataFrame, byte_vocabulary: str, pie
     held = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = _vocabularies(byte_vocabulary, piece_vocabulary)
+        lexicon = _lexicon(byte_vocabulary, piece_vocabulary)
         known, times, best = (np.append(column, 0) for column in held.value)
         known[-1] = np.iinfo(np.int64).max
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
-                left, right = _align(batch.column("text"), a, b)
-                pairs, n = _pairs(left, right), batch.num_rows
-                at = np.searchsorted(known, pairs)
-                at[known[at] != pairs] = len(known) - 1
-                document = left.document.to_numpy()[left.closing]
-                groups = np.bincount(document, minlength=n)
-                both = pc.binary_join_element_wise(left.groups(), right.groups(), pa.scalar("|", _TEXT))
-                rows = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(groups)])), both)
-                total = np.zeros(n, np.int64)
-                np.add.at(total, document, times[at])
+                word, document = lexicon.read(batch.column("text"))
+                used, at = np.unique(word, return_inverse=True)
+                some = lexicon.words.take(pa.array(used)).combine_chunks()
+                pairs = some["pairs"].combine_chunks()
+                of, pair = pc.list_parent_indices(pairs).to_numpy(), pairs.flatten().to_numpy()
+                place = np.searchsorted(known, pair)
+                place[known[place] != pair] = len(known) - 1
+
+                def per_text(per_word: np.ndarray) -> np.ndarray:
+                    total = np.zeros(batch.num_rows, np.int64)
+                    np.add.at(total, document, per_word.astype(np.int64)[at])
+                    return total
+
+                def per_word(per_link: np.ndarray) -> np.ndarray:
+                    total = np.zeros(len(used), np.int64)
+                    np.add.at(total, of, per_link.astype(np.int64))
+                    return total
+
+                links = per_text(per_word(np.ones(len(of))))
+                offsets = np.cumsum([0, *np.bincount(document, minlength=batch.num_rows)])
+                texts = some["groups"].combine_chunks().cast(_TEXT).take(pa.array(at))
+                groups = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets), texts), pa.scalar(";", _TEXT))
                 columns = [
-                    np.bincount(left.document, minlength=n),
-                    np.bincount(right.document, minlength=n),
-                    groups,
-                    groups,
-                    np.bincount(document[best[at] > 0], minlength=n),
-                    total,
-                    pc.binary_join(rows, pa.scalar(";", _TEXT)).cast(pa.string()),
+                    per_text(some["n_a"].to_numpy()),
+                    per_text(some["n_b"].to_numpy()),
+                    links,
+                    links,
+                    per_text(per_word(best[place])),
+                    per_text(per_word(times[place])),
+                    groups.cast(pa.string()),
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), *(pa.array(c) for c in columns)], ["row", *results]

@@ -11,8 +11,7 @@ import re
 
 import numpy as np
 
-# Splitting at every space is wrong where white space touches a space, or a text starts or ends with one.
-_UNEVEN = re.compile(r"\s |^ | \Z")
+_DOUBLE = re.compile(r"\s ")
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -20,7 +19,9 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 def words(text: str) -> list[str]:
     """The text cut at spaces so that each part can be encoded alone, together with the space before it."""
-    return _GAP.split(text) if _UNEVEN.search(text) else text.split(" ")
+    # Splitting at every space is wrong where white space touches a space, or a text starts or ends with one.
+    uneven = text[:1] == " " or text[-1:] == " " or _DOUBLE.search(text)
+    return _GAP.split(text) if uneven else text.split(" ")
 
 
 def _byte_of() -> dict[str, int]:

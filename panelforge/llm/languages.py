@@ -177,7 +177,8 @@ def training_sample(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFra
     known = docs.where(F.col("lang").isNotNull() & has_letter("text")).select("text", "lang", F.xxhash64("text").alias("draw"))
     # Most rows are left out by their share alone, so that few texts are ranked.
     share = known.groupBy("lang").agg((F.lit(2.0 * limit) / F.count("*")).alias("share"))
-    some = known.join(share, "lang").where(F.expr(f"pmod(draw, {1 << 52}L) / {1 << 52}L < share"))
+    # One row for each language, as the network has an output for each.
+    some = known.join(F.broadcast(share), "lang").where(F.expr(f"pmod(draw, {1 << 52}L) / {1 << 52}L < share"))
     first = Window.partitionBy("lang").orderBy(F.expr(f"pmod(draw, {1 << 52}L)"), "text")
     return some.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= limit).select("text", "lang")
 

@@ -69,21 +69,34 @@ def _matrices(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarr
 def _added(distinct: DataFrame, part: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
     """Per width, the sum over all tasks of the matrix that ``part(width, vectors, weights)`` gives for a batch."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             weights = batch.column("weight").to_numpy()
             for width, rows, vectors in _matrices(batch):
                 total[width] = total.get(width, 0) + part(width, vectors, weights[rows])
-        for width, matrix in total.items():
-            columns = [np.full(len(matrix), width, np.int32), np.arange(len(matrix), dtype=np.int32)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(matrix.tolist())], ["width", "i", "row"])
-
-    kind = "bigint" if part is _sums else "double"
-    rows = distinct.mapInArrow(run, f"width int, i int, row array<{kind}>").select("width", "i", F.posexplode("row"))
-    added = rows.groupBy("width", "i", "pos").agg(F.sum("col").alias("value")).orderBy("width", "i", "pos").toArrow()
-    width, i, value = (added[c].to_numpy() for c in ("width", "i", "value"))
-    return {w: value[width == w].reshape(i[width == w].max() + 1, -1) for w in np.unique(width).tolist()}
+        yield from lines({(width, i): row for width, matrix in total.items() for i, row in enumerate(matrix)})
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            rows = batch.column("row")
+            for k, key in enumerate(zip(batch.column("width").to_pylist(), batch.column("i").to_pylist())):
+                total[key] = total.get(key, 0) + rows[k].values.to_numpy()
+        yield from lines(total)
+
+    def lines(total: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for (width, i), row in total.items():
+            columns = [pa.array([width], pa.int32()), pa.array([i], pa.int32()), pa.array([row])]
+            yield pa.RecordBatch.from_arrays(columns, ["width", "i", "row"])
+
+    schema = f"width int, i int, row array<{'bigint' if part is _sums else 'double'}>"
+    # Every line of the matrix is added up where all its parts meet, so no task holds more than some lines.
+    added = distinct.mapInArrow(parts, schema).repartition("width", "i").mapInArrow(sums, schema)
+    found: dict[int, list] = {}
+    for line in added.orderBy("width", "i").collect():
+        found.setdefault(line.width, []).append(line.row)
+    return {width: np.array(matrix) for width, matrix in found.items()}
 
 
 def _sums(width: int, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelforge.functions import codes as C
 from panelforge.functions import parse as P
 from panelforge.operators.joins import merge_column_parts
-from panelforge.sources import sheets, text
+from panelforge.sources import delimited, sheets, text
 
 
 def test_lenient_casts(spark):
@@ -50,32 +50,43 @@ def test_label_map_and_latest_identifier(spark):
 
 def test_delimited_headerless_and_bad_rows(spark, tmp_path):
     p = tmp_path / "loans.txt"
-    p.write_text("Year|Amount\n2017|250\n2017|NA|extra\n2017|\n")
-    df = text.scan_delimited(spark, [str(p)], sep="|", on_bad="drop")
-    assert df.columns == ["year", "amount"] and sorted(map(tuple, df.collect()), key=str) == sorted([("2017", "250"), ("2017", None)], key=str)
+    p.write_text("Year|Amount\n2017|250\n2017|NA|extra\n2017\n2017|\n")
+    df = delimited.read_layouts(spark, delimited.find_layouts(spark, [str(p)]))
+    assert df.columns == ["file_name", "year", "amount", "rejected_line"]
+    good, rejects = delimited.land(df, str(tmp_path), "loans")
+    assert sorted(map(tuple, good.select("year", "amount").collect()), key=str) == sorted([("2017", "250"), ("2017", None)], key=str)
+    bad = rejects.collect()
+    assert sorted(r.rejected_line for r in bad) == ["2017", "2017|NA|extra"] and bad[0].file_name.endswith("loans.txt")
+    # Columns used later do not change what is rejected.
+    assert len(df.where("rejected_line is null").select("year").collect()) == 2
     h = tmp_path / "headerless.txt"
     h.write_text("2017|1\n2017|2\n")
-    got = text.scan_delimited(spark, [str(h)], sep="|", names=["as_of_year", "code"], header=False).collect()
-    assert [r["code"] for r in got] == ["1", "2"]
+    layouts = delimited.find_layouts(spark, [str(h)], names=["as_of_year", "code"])
+    assert [r["code"] for r in delimited.read_layouts(spark, layouts).collect()] == ["1", "2"]
 
 
-def test_multiline_tsv_drops_description_line(spark, tmp_path):
-    p = tmp_path / "schedule.txt"
-    p.write_text('IDRSSD\tRCON2170\tTEXT\n"Description"\t"Total assets"\t"x"\n1\t100\t"two\nlines"\n2\t200\t"ok"\n')
-    got = text.scan_multiline_tsv(spark, [str(p)], "IDRSSD").orderBy("idrssd").collect()
-    assert [r["idrssd"] for r in got] == ["1", "2"] and got[0]["text"] == "two\nlines"
+def test_files_differ_in_header_characters_and_line_ends(spark, tmp_path):
+    # Made-up files: other columns, Latin-1 text, a line break inside a value, and Windows line ends.
+    a, b = tmp_path / "a b.txt", tmp_path / "b.txt"
+    a.write_bytes('IDRSSD\tRCON2170\tTEXT\n"Description"\t"Total"\t"x"\n1\t100\t"Cr\u00e9dit\r\nMutuel"\n'.encode("latin-1"))
+    b.write_bytes('TEXT\tIDRSSD\r\n" \u20ac ""q"" "\t2\r\n'.encode())
+    layouts = delimited.find_layouts(spark, [str(a), str(b)], separators=("\t",), detect_latin=True)
+    got = delimited.read_layouts(spark, layouts).where("idrssd rlike '^[0-9]+$'").orderBy("idrssd").collect()
+    assert [(r.idrssd, r.rcon2170, r.text) for r in got] == [("1", "100", "Cr\u00e9dit\r\nMutuel"), ("2", None, ' \u20ac "q" ')]
+    assert delimited.read_layouts(spark, {}).count() == 0
 
 
-def test_sniffed_and_banner(spark, tmp_path):
+def test_separator_and_banner(spark, tmp_path):
     caret = tmp_path / "bhcf.txt"
-    caret.write_text("RSSD9001^RSSD9999^BHCK2170\n1^20200331^500\n2^20200331\n")
-    got = text.scan_sniffed(spark, [str(caret)]).orderBy("rssd9001").collect()
+    caret.write_text("RSSD9001^RSSD9999^BHCK2170\n1^20200331^500\n2^20200331^\n")
+    got = delimited.read_layouts(spark, delimited.find_layouts(spark, [str(caret)])).orderBy("rssd9001").collect()
     assert got[0]["bhck2170"] == "500" and got[1]["bhck2170"] is None
-    assert text.first_delimiter_with_columns("arid,name,lei_2019") == ","
     dic = tmp_path / "dictionary.csv"
-    dic.write_text('PUBLIC,,\nMnemonic,Item Code,Item Name\nRCON,2170,"Total\nassets"\nRCFD,2170,Total assets\n')
-    got = text.scan_after_banner(spark, [str(dic)]).collect()
-    assert len(got) == 2 and got[0]["item_name"].startswith("Total")
+    dic.write_text('PUBLIC,,\nMnemonic,Item Code,Item Name\nRCON,2170,"Total\nassets"\nPUBLIC,1,x\nMnemonic,2,y\n')
+    got = delimited.read_layouts(spark, delimited.find_layouts(spark, [str(dic), str(dic)], banner=1)).collect()
+    # Data that looks like the banner or the header stays.
+    assert sorted(r["mnemonic"] for r in got) == ["Mnemonic"] * 2 + ["PUBLIC"] * 2 + ["RCON"] * 2
+    assert {r["item_name"] for r in got} == {"Total\nassets", "x", "y"}
 
 
 def test_json_pages(spark, tmp_path):
@@ -107,5 +118,5 @@ def test_files_with_different_headers_union_by_name(spark, tmp_path):
     a.write_text("year|amount\n2005|10\n")
     b = tmp_path / "era2.txt"
     b.write_text("amount|year|lien\n20|2019|1\n")
-    got = text.scan_by_header(spark, [str(a), str(b)]).orderBy("year").collect()
+    got = delimited.read_layouts(spark, delimited.find_layouts(spark, [str(a), str(b)])).orderBy("year").collect()
     assert [(r["year"], r["amount"], r["lien"]) for r in got] == [("2005", "10", None), ("2019", "20", "1")]

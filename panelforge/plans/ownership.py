@@ -225,11 +225,7 @@ def attach_structure(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ownership_closure_of(links: DataFrame, dates: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """(root, date, subsidiary, depth) for every root at every quarter-end of ``dates``."""
-    edges_at = G.edges_at_quarter_ends(H.controlling_edges(links), dates)
-    seeds = edges_at.select(F.col("parent").alias("root"), "date").distinct()
-    if roots is not None:
-        seeds = seeds.join(roots.select(F.col("root").cast("bigint").alias("root")).distinct(), "root", "left_semi")
-    return G.transitive_closure(edges_at, seeds).select("root", "date", "subsidiary", F.col("depth").cast("int"))
+    return G.transitive_closure(H.controlling_edges(links), dates, roots)
 
 
 def ownership_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -353,9 +349,8 @@ def company_link_of(listed: DataFrame, links: DataFrame, call_raw: DataFrame, as
         "permco", "date", F.col("w.entity").alias("rssd_id"), F.col("w.confirmed").alias("confirmed")
     )
     dates = chosen.select("date").distinct()
-    edges_at = G.edges_at_quarter_ends(H.controlling_edges(links), dates)
     seeds = chosen.select(F.col("rssd_id").alias("root"), "date").distinct()
-    closure = G.transitive_closure(edges_at, seeds)
+    closure = G.transitive_closure(H.controlling_edges(links), dates, seeds)
     counts = closure.groupBy("root", "date").agg(F.count(F.lit(1)).alias("n_subsidiaries"))
     entity_dates = seeds.join(closure.select("root", "date", "subsidiary"), ["root", "date"], "left")
     lead = pick_lead_bank(entity_dates, bank_quarters(call_raw), ["root", "date"], "root")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -70,3 +71,36 @@ def test_link_extends_latest_range_past_its_end(spark):
         (dt.date(2020, 9, 30), 0),
     ]
     assert got[0]["inst_type"] == "holding company"
+
+
+def test_closure_matches_a_walk_of_every_quarter(spark):
+    # Made-up companies with edges that start, stop and overlap, over more quarters than one integer has bits.
+    draw = random.Random(4)
+    first, last = dt.date(2000, 1, 1), dt.date(2020, 12, 31)
+    rows = []
+    for _ in range(60):
+        start = first + dt.timedelta(draw.randrange((last - first).days))
+        end = start + dt.timedelta(draw.randrange(4000))
+        rows.append((draw.randrange(12), draw.randrange(12), start, end))
+    edges = spark.createDataFrame(rows, "parent bigint, child bigint, start date, end date")
+    dates = [r.date for r in ownership.quarter_end_dates(spark, dt.date(2000, 3, 31), last).collect()]
+    wanted = set()
+    for date in dates:
+        now = {(p, c) for p, c, s, e in rows if s <= date <= e}
+        for root in {p for p, _ in now}:
+            found, reached, depth = {root}, set(), 0
+            while found:
+                depth += 1
+                found = {c for p, c in now if p in found} - reached
+                reached |= found
+                wanted |= {(root, date, c, depth) for c in found}
+    asked = spark.createDataFrame([(d,) for d in dates], "date date")
+    got = G.transitive_closure(edges, asked).collect()
+    assert len(got) == len(wanted) and {tuple(r) for r in got} == wanted
+    some = spark.createDataFrame([(1, dates[0]), (1, dates[70]), (5, dates[70]), (99, dates[3])], "root bigint, date date")
+    got = G.transitive_closure(edges, asked.where("month(date) = 3 or month(date) = 9"), some).collect()
+    picked = {(1, dates[0]), (1, dates[70]), (5, dates[70])}
+    assert {tuple(r) for r in got} == {w for w in wanted if w[:2] in picked}
+    got = G.transitive_closure(edges, asked, spark.createDataFrame([(1,)], "root int")).collect()
+    assert {tuple(r) for r in got} == {w for w in wanted if w[0] == 1}
+    assert G.transitive_closure(edges, asked.limit(0)).count() == 0

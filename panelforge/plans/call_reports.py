@@ -107,15 +107,15 @@ def build_call_report_panel_from(spark: SparkSession, raw: DataFrame, out_root:
     overwrite, so a refiled quarter replaces only itself). The panel applies
     the latest amendment per bank-quarter before computing concepts and flows.
     """
-    store.write_partitions(raw, f"{out_root}/call_raw", ["report_date"])
+    store.publish(raw, f"{out_root}/call_raw", ["report_date"])
     needed = sorted(set(panel_inputs(raw.columns)) | {"idrssd", "report_date", "loaded_at"})
     panel = bank_panel_from_latest(latest_filings(raw.select(*needed).repartition("idrssd")))
-    store.write_partitions(panel.withColumn("year", F.year("date")), f"{out_root}/bank_panel", ["year"])
+    published = store.publish(panel.withColumn("year", F.year("date")), f"{out_root}/bank_panel", ["year"])
     catalog = spark.createDataFrame(
         K.catalog_rows("call_reports", K.BANK_BALANCE_SHEET + K.BANK_INCOME), K.CATALOG_SCHEMA
     )
     store.replace_table(catalog, f"{out_root}/call_catalog")
-    return spark.read.parquet(f"{out_root}/bank_panel").select(*BANK_PANEL_COLUMNS)
+    return published.select(*BANK_PANEL_COLUMNS)
 
 
 def build_call_report_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -309,9 +309,10 @@ def apply_amendments(spark: SparkSession, raw: DataFrame, table_path: str) -> Da
     """Merge the filings of ``raw`` into the stored schedule table and return it.
 
     A stored filing is replaced only by one loaded later, so batches may arrive in any
-    order and more than once. ``versions`` counts the distinct filings of all batches.
+    order and more than once. ``versions`` counts the distinct filings of all batches. Only the
+    quarters in ``raw`` are written again.
     """
-    table = store.upsert_by_key(spark, table_path, _with_filings(raw), KEYS, merge_filings)
+    table = store.upsert_by_key(spark, table_path, _with_filings(raw), KEYS, merge_filings, "report_date")
     return table.withColumn("versions", F.size("filings").cast("bigint")).drop("filings")
 
 

@@ -67,7 +67,8 @@ def build_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 def published_panels() -> dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]]:
     """View name of every published panel: its folder and the build that publishes it."""
     from panelforge.plans import (
-        bank_series, branches, call_reports, historical, holding, mortgage, ownership, rates, small_business, tax,
+        bank_series, branches, call_reports, disclosures, historical, holding, lenders, mortgage, ownership, rates,
+        small_business, tax,
     )
 
     return {
@@ -79,6 +80,10 @@ def published_panels() -> dict[str, tuple[str, Callable[[SparkSession, str], Dat
         "rate_tiers": ("rate_tiers", rates.build_deposit_rate_panel),
         "tax_panel": ("tax_panel", tax.build_tax_panel),
         "small_business_panel": ("small_business_panel", small_business.build_small_business_panel),
+        "small_business_disclosures": ("small_business_disclosures", disclosures.small_business_lending_by_lender),
+        "small_business_transmittals": ("small_business_transmittals", disclosures.small_business_lending_by_lender),
+        "clean_lender_crosswalk": ("lender_crosswalk", lenders.build_lender_crosswalk),
+        "lender_id_map": ("lender_id_map", lenders.lender_history_across_id_change),
         "relationships": ("relationships", ownership.build_ownership_tables),
         "transformations": ("transformations", ownership.build_ownership_tables),
         "company_link": ("company_link", ownership.build_company_link),
@@ -102,7 +107,7 @@ def register_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
         if not store.is_published(spark, f"{root}/{folder}"):
             build(spark, sf_dir)
     for name, (folder, _) in panels.items():
-        views[name] = ("panel", spark.read.parquet(f"{root}/{folder}"))
+        views[name] = ("panel", store.read_published(spark, f"{root}/{folder}"))
     listing = []
     for name, (kind, df) in views.items():
         df.createOrReplaceTempView(name)

@@ -53,8 +53,7 @@ def build_historical_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the curated balance sheets and income statements, one partition per year."""
     path = f"{store.output_root(spark, sf_dir)}/historical_statements"
     table = decode_statements(read_table(spark, sf_dir, CURATED))
-    store.write_partitions(table.withColumn("year", F.year("date")), path, ["year"])
-    return spark.read.parquet(path).select(*table.columns)
+    return store.publish(table.withColumn("year", F.year("date")), path, ["year"]).select(*table.columns)
 
 
 def reconcile(ours: DataFrame, theirs: DataFrame, pairs: dict[str, str], keys: list[str] = ["id_rssd", "date"]) -> DataFrame:

@@ -78,8 +78,8 @@ def build_holding_company_panel_from(spark: SparkSession, raw: DataFrame, out_ro
     stamped = raw.withColumn("quarter_end", P.parse_yyyymmdd("rssd9999"))
     store.write_partitions(stamped, f"{out_root}/holding_raw", ["quarter_end"])
     panel = holding_panel_from(consolidated_filings(raw.repartition("rssd9001")))
-    store.write_partitions(panel.withColumn("year", F.year("date")), f"{out_root}/holding_company_panel", ["year"])
-    return spark.read.parquet(f"{out_root}/holding_company_panel").select(*HOLDING_PANEL_COLUMNS)
+    published = store.publish(panel.withColumn("year", F.year("date")), f"{out_root}/holding_company_panel", ["year"])
+    return published.select(*HOLDING_PANEL_COLUMNS)
 
 
 def build_holding_company_panel(spark: SparkSession, sf_dir: str) -> DataFrame:

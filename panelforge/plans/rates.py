@@ -124,10 +124,9 @@ def rate_panel_of(quotes: DataFrame, setters: DataFrame, retained: DataFrame) ->
 def build_deposit_rate_panel_from(spark: SparkSession, quotes: DataFrame, setters: DataFrame, out_root: str) -> DataFrame:
     """Publish the retained-tier table per year, then the rate panel partitioned by year."""
     profile = profile_tiers(quotes)
-    store.write_partitions(profile, f"{out_root}/rate_tiers", ["year"])
-    retained = spark.read.parquet(f"{out_root}/rate_tiers")
-    store.write_partitions(rate_panel_of(quotes, setters, retained), f"{out_root}/rate_panel", ["year"])
-    return spark.read.parquet(f"{out_root}/rate_panel").select(*RATE_PANEL_COLUMNS)
+    retained = store.publish(profile, f"{out_root}/rate_tiers", ["year"])
+    panel = store.publish(rate_panel_of(quotes, setters, retained), f"{out_root}/rate_panel", ["year"])
+    return panel.select(*RATE_PANEL_COLUMNS)
 
 
 def build_deposit_rate_panel(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ def aggregate_records(lines: DataFrame) -> DataFrame:
 
 def build_small_business_panel_from(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
     """Publish aggregate rows, one partition per activity year."""
-    store.write_partitions(aggregate_records(lines), f"{out_root}/small_business_panel", ["activity_year"])
-    return spark.read.parquet(f"{out_root}/small_business_panel").select(*PANEL_COLUMNS)
+    panel = store.publish(aggregate_records(lines), f"{out_root}/small_business_panel", ["activity_year"])
+    return panel.select(*PANEL_COLUMNS)
 
 
 def build_small_business_panel(spark: SparkSession, sf_dir: str) -> DataFrame:

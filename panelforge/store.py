@@ -2,13 +2,14 @@
 
 Panels are Parquet datasets partitioned by period. A rebuild of one period
 uses dynamic partition overwrite, so other periods are never touched. Tables
-that must be rewritten from their own contents (key upserts) are written to a
-new version folder, never over the path being read.
+that must be rewritten from their own contents (key upserts) write the periods
+that change to a new version folder, never over the path being read.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Callable
 
@@ -40,10 +41,22 @@ def output_root(spark: SparkSession, source: str) -> str:
     Panels built from different raw roots never share a folder, so their
     ledgers cannot mistake one input for another.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(full_path(spark, source).encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/panelforge/{tag}"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """One name for a folder wherever the job was started; only local paths depend on the working folder."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if where.toUri().getScheme() not in (None, "file"):
+        return where.toString()
+    if where.toUri().getScheme() is None:
+        home = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if home.getScheme() != "file":
+            return home.makeQualified(where).toString()
+    return os.path.abspath(where.toUri().getPath())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names; set one under the warehouse only if unset."""
     current = spark.sparkContext.getCheckpointDir()
@@ -104,12 +117,52 @@ def replace_table(df: DataFrame, path: str, sort_by: list[str] | None = None) ->
     out.write.mode("overwrite").parquet(path)
 
 
+def publish(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """Replace the partitions present in ``df`` and return the whole panel.
+
+    The panel's schema is stored beside it and grows with it: periods that lack a column read
+    as NULL there, and a number column takes the widest type of any period. An empty ``df``
+    publishes an empty panel.
+    """
+    spark, note = df.sparkSession, f"{path}/{_SCHEMA}"
+    fresh = T.StructType([f for f in df.schema if f.name not in partition_cols] + [df.schema[c] for c in partition_cols])
+    before = T.StructType.fromJson(json.loads(_read_note(spark, note))) if path_exists(spark, note) else fresh
+    _write_note(spark, note, merged_schema(before, fresh).json())
+    write_partitions(df, path, partition_cols)
+    return read_published(spark, path)
+
+
+_SCHEMA = "_panel_schema.json"
+# Types that Parquet files of the first can be read as.
+_WIDER = {
+    "tinyint": ["smallint", "int", "bigint", "double"],
+    "smallint": ["int", "bigint", "double"],
+    "int": ["bigint", "double"],
+    "float": ["double"],
+}
+
+
+def merged_schema(before: T.StructType, fresh: T.StructType) -> T.StructType:
+    """All columns of both, those of ``before`` first, each with the wider of its types."""
+    fields = {f.name: f for f in before}
+    for field in fresh:
+        known = fields.setdefault(field.name, field)
+        old, new = known.dataType.simpleString(), field.dataType.simpleString()
+        if new in _WIDER.get(old, []):
+            fields[field.name] = field
+        elif old != new and old not in _WIDER.get(new, []):
+            raise ValueError(f"column {field.name} was {old} and cannot be read as {new}")
+    return T.StructType([T.StructField(f.name, f.dataType) for f in fields.values()])
+
+
 def read_published(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A published dataset, with its partition columns typed by ``schema`` when given.
+    """A published dataset, typed by ``schema`` if given, else by the schema stored with it.
 
     With a ``schema``, a dataset that was never written (an empty input has
     no periods to publish) reads as an empty table of that schema.
     """
+    if schema is None and path_exists(spark, f"{path}/{_SCHEMA}"):
+        schema = T.StructType.fromJson(json.loads(_read_note(spark, f"{path}/{_SCHEMA}")))
     if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read
@@ -118,6 +171,25 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
+def _read_note(spark: SparkSession, path: str) -> str:
+    """A small text file on the cluster's file system."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(where)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(where, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -136,6 +208,13 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty if it does not exist)."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(where) if s.isFile()) if fs.exists(where) else []
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` was committed: a snapshot leaves a marker, period writes leave their periods."""
     return path_exists(spark, f"{path}/_SUCCESS") or any("=" in folder for folder in list_subfolders(spark, path))
@@ -186,17 +265,30 @@ def ledger_rows(stats: DataFrame, panel: str, columns: int) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _version_name(n: int) -> str:
-    return f"v{n:06d}"
+_WHOLE = "_whole"
+
 
+def current_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """For every period folder of a versioned table, the version folder that holds its current rows."""
+    notes = f"{path}/_versions"
+    done = sorted(name for name in list_files(spark, notes) if name.endswith(".json"))
+    return json.loads(_read_note(spark, f"{notes}/{done[-1]}")) if done else {}
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version of a versioned table, if any."""
-    versions = [v for v in list_subfolders(spark, path) if v.startswith("v") and v[1:].isdigit()]
-    for v in reversed(versions):
-        if path_exists(spark, f"{path}/{v}/_SUCCESS"):
-            return f"{path}/{v}"
-    return None
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Period folders of a versioned table that newer versions have replaced, for whoever cleans up storage."""
+    current = current_folders(spark, path)
+    versions = [name for name in list_subfolders(spark, path) if name.startswith("version=")]
+    held = [(version, period) for version in versions for period in list_subfolders(spark, f"{path}/{version}")]
+    return [f"{path}/{version}/{period}" for version, period in held if current.get(period) != version]
+
+
+def read_versioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a versioned table; empty if it was never written."""
+    folders = [f"{path}/{version}/{period}" for period, version in current_folders(spark, path).items()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def upsert_by_key(
@@ -205,24 +297,32 @@ def upsert_by_key(
     updates: DataFrame,
     keys: list[str],
     merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    period: str | None = None,
 ) -> DataFrame:
     """Replace rows whose ``keys`` match ``updates`` and add new keys, as a new table version.
 
-    The previous version is read and the merged result written to the next
-    version folder, so a failed write leaves the old version current. ``merge``
-    decides what becomes of the stored rows and the updates if given.
+    ``period`` is a key by which the table is stored: only periods in ``updates`` are read and written, the others
+    stay in the files they are in. The list of current folders is written last, so a failed write leaves the old
+    version current. ``merge`` decides what becomes of the stored rows and the updates if given.
     """
-    latest = current_version(spark, path)
-    if latest is None:
-        merged = updates
-        n = 1
+    names, by = updates.columns, period or _WHOLE
+    if period is None:
+        updates = updates.withColumn(_WHOLE, F.lit("all"))
+    current = current_folders(spark, path)
+    touched = [row[0] for row in updates.select(by).distinct().collect()]
+    changes = F.col(by).isin([t for t in touched if t is not None])
+    if None in touched:
+        changes = changes | F.col(by).isNull()
+    existing = read_versioned(spark, path, updates.schema).where(changes)
+    if merge is None:
+        merged = existing.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     else:
-        existing = spark.read.schema(updates.schema).parquet(latest)
-        if merge is None:
-            merged = existing.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        else:
-            merged = merge(existing, updates)
-        n = int(latest.rsplit("/v", 1)[1]) + 1
-    target = f"{path}/{_version_name(n)}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(updates.schema).parquet(target)
+        merged = merge(existing, updates)
+    if touched:
+        versions = [name for name in list_subfolders(spark, path) if name.startswith("version=")]
+        number = 1 + max([int(name.removeprefix("version=")) for name in versions], default=0)
+        version = f"version={number:06d}"
+        write_partitions(merged, f"{path}/{version}", [by])
+        current |= dict.fromkeys(list_subfolders(spark, f"{path}/{version}"), version)
+        _write_note(spark, f"{path}/_versions/{number:06d}.json", json.dumps(current))
+    return read_versioned(spark, path, updates.schema).select(*names)

@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.plans import call_reports, lenders, mortgage
+from panelforge import store
+from panelforge.plans import (
+    branches, call_reports, historical, holding, lenders, mortgage, rates, small_business, tax,
+)
 from panelforge.streaming import mortgage_filings
 
 
@@ -89,3 +92,56 @@ def test_lender_is_named_after_its_smallest_id(spark, sf_tiny):
         base.withColumns({"rssd_id": F.lit(9).cast("bigint"), "respondent_name": F.lit("Abe")})
     )
     assert [r.name for r in lenders.market_share_rank(loans, two, 2019).collect()] == ["Zed"]
+
+
+def test_builds_of_empty_tables_return_empty_panels(spark, sf_tiny, tmp_path):
+    for table in ("call_schedules", "holding_filings", "branch_deposits", "rate_quotes", "rate_setters", "tax_zip", "curated_statements", "small_business_lines"):
+        spark.read.parquet(f"{sf_tiny}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    builds = [
+        small_business.build_small_business_panel,
+        call_reports.build_call_report_panel,
+        holding.build_holding_company_panel,
+        branches.build_branch_deposit_panel,
+        rates.build_deposit_rate_panel,
+        historical.build_historical_statements,
+        tax.build_tax_panel,
+    ]
+    for build in builds:
+        panel = build(spark, str(tmp_path))
+        assert panel.count() == 0 and panel.columns == build(spark, sf_tiny).columns
+
+
+def test_periods_with_other_columns_read_as_one_panel(spark, tmp_path):
+    path = str(tmp_path / "panel")
+    store.publish(spark.createDataFrame([(1, 2001, "x")], "a int, year int, old string"), path, ["year"])
+    panel = store.publish(spark.createDataFrame([(1 << 40, 2.5, 2002)], "a bigint, fresh double, year int"), path, ["year"])
+    assert sorted(panel.dtypes) == [("a", "bigint"), ("fresh", "double"), ("old", "string"), ("year", "int")]
+    rows = {r.year: (r.a, r.old, r.fresh) for r in panel.collect()}
+    assert rows == {2001: (1, "x", None), 2002: (1 << 40, None, 2.5)}
+    with pytest.raises(ValueError, match="column a"):
+        store.publish(spark.createDataFrame([("text", 2003)], "a string, year int"), path, ["year"])
+
+
+def test_upsert_writes_only_the_periods_it_changes(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "id int, quarter string, value string"
+
+    def upsert(*rows):
+        return store.upsert_by_key(spark, path, spark.createDataFrame(rows, schema), ["id", "quarter"], period="quarter")
+
+    upsert((1, "20200331", "a"), (2, "20200331", "b"), (1, "20200630", "c"), (3, None, "d"))
+    before = store.current_folders(spark, path)
+    got = upsert((2, "20200331", "B"), (4, "20200930", "e"))
+    assert {(r.id, r.quarter, r.value) for r in got.collect()} == {
+        (1, "20200331", "a"), (2, "20200331", "B"), (1, "20200630", "c"), (3, None, "d"), (4, "20200930", "e")
+    }
+    after = store.current_folders(spark, path)
+    assert {p for p in before if after[p] != before[p]} == {"quarter=20200331"}
+    assert store.unused_folders(spark, path) == [f"{path}/version=000001/quarter=20200331"]
+    assert upsert().count() == 5 and store.current_folders(spark, path) == after
+
+
+def test_object_store_folders_do_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
+    here = store.full_path(spark, "s3a://bucket/raw/")
+    monkeypatch.chdir(tmp_path)
+    assert store.full_path(spark, "s3a://bucket/raw") == here == "s3a://bucket/raw"
+    assert store.full_path(spark, "raw") == store.full_path(spark, f"file://{tmp_path}/raw") == f"{tmp_path}/raw"

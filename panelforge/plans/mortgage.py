@@ -601,21 +601,24 @@ def outcome_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sample_per_year(raw: DataFrame, n: int, seed: int, keep: F.Column | None = None) -> DataFrame:
     """Uniform sample without replacement of ``min(n, rows)`` filtered rows per activity year.
 
-    Repeated rows are counted first and each copy gets its own number. A copy's
-    priority is a hash of the seed, its content and that number, so the same seed
-    and input draw the same rows on any cluster layout; a year keeps its ``n``
-    smallest priorities. To keep a whole year out of one task, copies are first
-    cut to a per-year priority threshold that leaves slightly more than ``n``
+    Rows are drawn by two hashes of their content, which are all that is shuffled;
+    only the drawn rows are fetched in full. Repeated rows are counted first and each
+    copy gets its own number. A copy's priority is a hash of the seed, its content and
+    that number, so the same seed and input draw the same rows on any cluster layout; a
+    year keeps its ``n`` smallest priorities. To keep a whole year out of one task, copies
+    are first cut to a per-year priority threshold that leaves slightly more than ``n``
     candidates (checked exactly, widened if short), and only those are ranked.
     """
     keep = keep if keep is not None else P.to_int("action_taken") == 1
-    cols = raw.columns
+    cols, keys = raw.columns, ["_one", "_two"]
     store.checkpoint_root(raw.sparkSession)
-    filtered = raw.where(keep)
-    sizes = {r["_y"]: r["count"] for r in filtered.groupBy(_year().alias("_y")).count().collect()}
-    copies = filtered.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n"))).withColumn("_y", _year())
-    priority = F.xxhash64(F.lit(seed), *cols, "_copy").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / float(2**63)
+    filtered = raw.where(keep).select(
+        "*", _year().alias("_y"), F.xxhash64(*cols).alias("_one"), F.xxhash64(F.lit(1), *cols).alias("_two")
+    )
+    copies = filtered.groupBy("_y", *keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    sizes = {r["_y"]: r["rows"] for r in copies.groupBy("_y").agg(F.sum("_n").alias("rows")).collect()}
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n")))
+    priority = F.xxhash64(F.lit(seed), *keys, "_copy").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / float(2**63)
     numbered = numbered.withColumn("_p", priority)
     slack = 6.0
     while True:
@@ -629,8 +632,12 @@ def sample_per_year(raw: DataFrame, n: int, seed: int, keep: F.Column | None = N
         if all(got.get(y, 0) >= min(n, c) for y, c in sizes.items()):
             break
         slack *= 2
-    order = Window.partitionBy("_y").orderBy("_p", *[F.col(c) for c in cols], "_copy")
-    return candidates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n).select(*cols)
+    order = Window.partitionBy("_y").orderBy("_p", *keys, "_copy")
+    drawn = candidates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n)
+    taken = drawn.groupBy(*keys).agg(F.count(F.lit(1)).alias("_taken"))
+    rows = filtered.join(taken, keys).dropDuplicates(keys)
+    # The sample is small; keeping it spares later steps another scan of the register.
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_taken"))).select(*cols).checkpoint()
 
 
 # Default sample size per year.

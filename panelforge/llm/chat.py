@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 NARRATORS = ("system",)
-TURNS_PER_TEXT = 512
+# What opens and closes a turn; inside a text they are written apart, so that no text can start a turn.
+MARKS = r"<\|(im_start|im_end)\|>"
 
 
 def _segment(turn: Column, speaker: Column, narrators: tuple[str, ...]) -> Column:
@@ -23,7 +24,8 @@ def _segment(turn: Column, speaker: Column, narrators: tuple[str, ...]) -> Colum
         .when(turn["role"].isin(*narrators), F.concat(F.lit("<|im_start|>"), name, F.lit("\n")))
         .otherwise(F.concat(F.lit("<|im_start|>user name="), name, F.lit("\n")))
     )
-    body = F.concat(F.coalesce(turn["text"], F.lit("")), F.lit("<|im_end|>"))
+    said = F.regexp_replace(F.coalesce(turn["text"], F.lit("")), MARKS, "< | $1 | >")
+    body = F.concat(said, F.lit("<|im_end|>"))
     return F.struct(
         F.concat(head, body, F.lit("\n")).alias("text"),
         F.length(head).alias("head"),
@@ -59,7 +61,7 @@ def _parts(conversations: DataFrame, narrators: tuple[str, ...], turns_per_text:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, narrators: tuple[str, ...] = NARRATORS, turns_per_text: int = TURNS_PER_TEXT
+    conversations: DataFrame, narrators: tuple[str, ...] = NARRATORS, turns_per_text: int | None = None
 ) -> DataFrame:
     """``conv_id, part, speaker, n_turns, text, trained``: each dialogue once per speaker.
 
@@ -67,15 +69,18 @@ def rotate_perspectives(
     their end marks; all other characters are masked. Roles in ``narrators`` (such as system
     prompts) keep their role and get no text of their own. A null role speaks as "unknown", a
     null text is empty. Exact repeats of a turn count once; different rows with one turn number
-    follow each other by role and text. Conversations with more than ``turns_per_text`` different
-    turn numbers are cut into parts of so many; null turn numbers come first. Every part begins
-    with what the narrators say before anyone else speaks, and ``n_turns`` counts it. A speaker without turns in a part gets no text for it. Rows with a null ``conv_id`` belong
-    together. Other columns are ignored.
+    follow each other by role and text; null turn numbers come first. Marks of turns inside a text
+    are written apart. Dialogues are rendered whole. With ``turns_per_text``, those with more
+    different turn numbers are cut into parts of so many: every part begins with what the narrators
+    say before anyone else speaks, ``n_turns`` counts it, and a speaker without turns in a part gets
+    no text for it. Rows with a null ``conv_id`` belong together. Other columns are ignored.
     """
     turns = F.struct("turn", F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
+    parts = conversations.select("conv_id", "turn", "role", "text", F.lit(0).cast("bigint").alias("part"))
+    if turns_per_text is not None:
+        parts = _parts(conversations, narrators, turns_per_text)
     told = (
-        _parts(conversations, narrators, turns_per_text)
-        .groupBy("conv_id", "part")
+        parts.groupBy("conv_id", "part")
         .agg(F.array_sort(F.collect_set(turns)).alias("turns"))
         .withColumn("turns", F.expr("array_sort(turns, (a, b) -> case when a < b then -1 when a > b then 1 else 0 end)"))
     )

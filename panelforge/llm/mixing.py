@@ -60,12 +60,14 @@ def repetitions(
     targets = source_targets(docs.select("source", "size"), weights, max_repeats)
     targets = targets.withColumnRenamed("source", "_source")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    # Drawn before the join, so that texts nobody asks for need not move.
     draw = F.expr(f"pmod(xxhash64({int(seed)}, doc_id, text), {1 << 52}L)") / float(1 << 52)
-    extra = (draw < rate - F.floor(rate)).cast("int")
+    extra = (F.col("_draw") < rate - F.floor(rate)).cast("int")
     return (
-        docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .drop("_source")
+        docs.withColumn("_draw", draw)
+        .join(targets, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", (F.floor(rate) + extra).cast("int"))
+        .drop("_source", "_draw")
     )
 
 

@@ -30,6 +30,8 @@ MIN_DEPTH = 2
 NEIGHBOURS = 2
 # Many sets with one prefix are compared in blocks of about so many shingles.
 BLOCK_SHINGLES = 1 << 17
+# Text whose shingles are held at a time; a longer text is taken alone.
+SLICE_BYTES = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -56,7 +58,7 @@ def _signatures(words: int, trees: int, depth: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", SLICE_BYTES):
                 sizes, keys, parts = [], [], []
                 for shingles in shingle_sets(batch.column("text"), words):
                     sizes.append(len(shingles))
@@ -122,7 +124,7 @@ def _tree_neighbours(min_depth: int, neighbours: int):
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", SLICE_BYTES):
                 sets = [x.tobytes() for x in shingle_sets(batch.column("text"), words)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("set_key"), pa.array(sets, pa.binary())], ["set_key", "shingles"]

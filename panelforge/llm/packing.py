@@ -26,7 +26,7 @@ OPEN = 64
 VOCABULARY = "byte_bpe_50k.json"
 END = 0
 
-_REMEMBERED = 500_000
+_REMEMBERED = 100_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 

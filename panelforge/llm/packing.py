@@ -9,6 +9,7 @@ of the partition is merged in the same way, which leaves one sequence that is no
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.tokens import ByteVocabulary, words
+from panelforge.llm.tokens import ByteVocabulary
 from panelforge.llm.words import slices
 
 LENGTH = 1024
@@ -26,45 +27,24 @@ OPEN = 64
 VOCABULARY = "byte_bpe_50k.json"
 END = 0
 
-_REMEMBERED = 100_000
-
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers, remembering the ids of common words.
+    """Token ids of texts as little-endian 32-bit numbers.
 
     A special token's name inside a text becomes that token, as the vocabulary's tokenizer has it.
     """
 
     def __init__(self, path: str):
         self._vocabulary = ByteVocabulary(path)
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._vocabulary.encode(text), "<u4").tobytes()
-
-    def _plain(self, text: str) -> bytes:
-        first, *rest = words(text)
-        known = self._known
-        out = [self._ids(first)]
-        for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                ids = self._ids(" " + word)
-                if len(word) < 40:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
 
     def __call__(self, text: str) -> bytes:
-        special = self._vocabulary.special
-        parts = self._vocabulary.split_special(text)
-        return b"".join(
-            np.array([special[part]], "<u4").tobytes() if i % 2 else self._plain(part) for i, part in enumerate(parts)
-        )
+        special, encode = self._vocabulary.special, self._vocabulary.encode
+        ids = array("I")
+        for i, part in enumerate(self._vocabulary.split_special(text)):
+            ids.extend([special[part]] if i % 2 else encode(part))
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -1,4 +1,4 @@
-"""Token ids of whole texts from public vocabulary files, encoded word by word.
+"""Token ids of texts from public vocabulary files, and where texts can be cut into words.
 
 No token of either vocabulary spans the gap before a space that has text on both sides, so a text
 can be cut there and words that were met before need no second encoding.
@@ -14,7 +14,13 @@ import numpy as np
 _DOUBLE = re.compile(r"\s ")
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A byte-level vocabulary leaves the last white space of a run to the text after it. Its own pattern looks ahead for
+# that, which takes most of the time, so runs are cut before and the pattern for the parts has no need to look ahead.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+# The separators 1C to 1F are white space to Python, but not to the pattern above.
+_SPACE = r"[^\S\x1c-\x1f]"
+_TWO_SPACES = re.compile(_SPACE * 2)
+_CUT = re.compile(rf"(?<={_SPACE})(?={_SPACE}[\S\x1c-\x1f])")
 
 
 def words(text: str) -> list[str]:
@@ -55,7 +61,13 @@ class ByteVocabulary:
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         # The ids of a byte-level vocabulary are in the order of its merges.
         encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.encode = encoding.encode_ordinary
+        self._encode = encoding.encode_ordinary
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text in which special tokens' names are plain text."""
+        if _TWO_SPACES.search(text):
+            return [i for part in _CUT.split(text) for i in self._encode(part)]
+        return self._encode(text)
 
     def split_special(self, text: str) -> list[str]:
         """The text cut around the vocabulary's special tokens, which are every second part."""

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
 from panelforge.llm import chat, embeddings, language_model, mixing, packing, search, sharding, toxicity
+from panelforge.llm.tokens import ByteVocabulary
 from tests.conftest import data_dir
 from tests.llm.conftest import words
 
@@ -114,6 +117,40 @@ def test_packing_round_trip(spark, documents, odd_documents):
     assert packing.pack_documents(df.limit(0), VOCABULARY).count() == 0
 
 
+def test_packing_white_space_like_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    encode, tokenizer = packing.Encoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    # Made-up texts: all runs of up to four of these parts.
+    parts = [" ", "\n", "\x1c", "\u00a0", "\u0085", "a", "'s", "<|endoftext|>"]
+    texts = ["".join(some) for n in range(5) for some in product(parts, repeat=n)]
+    want = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(encode(text), "<u4").tolist() for text in texts] == want
+    token, long = ByteVocabulary(VOCABULARY).bytes, "a" + " " * 10**6 + "b"
+    assert b"".join(token[i] for i in np.frombuffer(encode(long), "<u4").tolist()) == long.encode()
+
+
+def test_packing_rare_words_costs_little_more_than_encoding_them():
+    import tiktoken
+
+    # Made-up words, hardly any of them twice.
+    letters = np.random.default_rng(3).choice(list("etaoinshr"), (300, 500, 7))
+    texts = [" ".join(map("".join, text)) for text in letters]
+    ranks = {token: number for number, token in ByteVocabulary(VOCABULARY).bytes.items()}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    plain = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode, seconds = packing.Encoder(VOCABULARY), {}
+    for name, function in (("packing", encode), ("plain", plain)):
+        runs = []
+        for _ in range(3):
+            start = time.process_time()
+            for text in texts:
+                function(text)
+            runs.append(time.process_time() - start)
+        seconds[name] = min(runs)
+    assert seconds["packing"] < 2 * seconds["plain"]
+
+
 def test_toxicity_on_held_out_labels(spark, odd_documents):
     root = data_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")

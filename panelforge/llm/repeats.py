@@ -22,7 +22,10 @@ from panelforge.llm.words import BASE, BASE_INVERSE, BYTES, mix, powers, slices,
 
 WINDOW = 100
 ANCHOR = 24
-BLOCK = 1 << 20
+# Hashes are computed over so many bytes at a time.
+BLOCK = 1 << 18
+# Text whose windows are held at a time; they take some 70 times its size. A longer text is taken alone.
+SLICE_BYTES = 1 << 20
 LAST_ID = (1 << 63) - 1
 # Anchors travel as 48-bit numbers. Two that collide only cost a comparison of their passages.
 SHORT = np.uint64(16)
@@ -70,7 +73,7 @@ def _find_anchors(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text", 1 << 22):
+            for batch in slices(whole, "text", SLICE_BYTES):
                 data, rows = utf8(batch.column("text"))
                 if len(data) < window:
                     continue
@@ -200,7 +203,7 @@ def _find_repeats(window: int):
             if len(known):
                 yield spans(whole, known, np.zeros(len(known), np.int64), whole.column("n").to_numpy()[known])
             fresh = whole.filter(whole.column("passage").is_valid())
-            for batch in slices(fresh, "passage", 1 << 22):
+            for batch in slices(fresh, "passage", SLICE_BYTES):
                 data, rows = utf8(batch.column("passage"))
                 hashes = _in_blocks(data, window, lambda part: _substring_hashes(part, window))
                 n = batch.column("n").to_numpy()

@@ -25,7 +25,7 @@ PASSES = 3
 STEMS = (5, 7)
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.0
 # Text whose features are held at a time; they take some 50 times its size. A longer text is taken alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def _features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +50,13 @@ def _learner(bits: int, passes: int, alpha: float, beta: float, l1: float, l2: f
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
                 slots, rows = _features(batch.column("text"), bits)
-                pairs = np.unique(rows << bits | slots)
-                cuts = np.searchsorted(pairs >> bits, np.arange(batch.num_rows + 1))
-                slots = (pairs & ((1 << bits) - 1)).astype(np.int32)
+                # Every text has the bias, as its last slot.
+                texts = np.arange(batch.num_rows + 1)
+                pairs = np.unique(np.append(rows << bits + 1 | slots, texts[:-1] << bits + 1 | 1 << bits))
+                cuts = np.searchsorted(pairs >> bits + 1, texts)
+                slots = (pairs & ((1 << bits + 1) - 1)).astype(np.int32)
                 for i, label in enumerate(batch.column("toxic").to_pylist()):
-                    examples.append((np.append(slots[cuts[i] : cuts[i + 1]], 1 << bits), label))
+                    examples.append((slots[cuts[i] : cuts[i + 1]], label))
         if not examples:
             return
         z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
@@ -73,10 +75,9 @@ def _learner(bits: int, passes: int, alpha: float, beta: float, l1: float, l2: f
                 error = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
                 z[x] += error - (np.sqrt(n[x] + error * error) - np.sqrt(n[x])) / alpha * w
                 n[x] += error * error
-        w = weights(np.arange(len(z)))
-        used = np.flatnonzero(w)
+        used = np.flatnonzero(np.abs(z) > keep)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(used == 1 << bits, -1, used)), pa.array(w[used])], ["slot", "weight"]
+            [pa.array(np.where(used == 1 << bits, -1, used)), pa.array(weights(used))], ["slot", "weight"]
         )
 
     return run

@@ -17,7 +17,7 @@ import pyarrow as pa
 # Same words as ``WORD`` below, as a Java regular expression.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_SEGMENT = 1 << 21
+_SEGMENT = 1 << 18
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 # Everything in ASCII that is neither a letter nor a digit.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from panelforge import store
 from panelforge.llm.components import connected_components
+from panelforge.llm.repeats import LAST_ID
 from panelforge.llm.words import mix, multipliers, slices, word_hashes
 
 WORDS = 5
@@ -32,6 +33,9 @@ NEIGHBOURS = 2
 BLOCK_SHINGLES = 1 << 17
 # Text whose shingles are held at a time; a longer text is taken alone.
 SLICE_BYTES = 1 << 21
+# Bits that say which texts are wanted (4 MB), in parts of the size that Spark's bitmap functions have.
+WANTED_BITS = 1 << 25
+PART_BITS = 1 << 15
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -179,11 +183,30 @@ def _bridges(percent: int):
     return run
 
 
+def _maybe_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text_key`` is in ``wanted``, and a few others whose keys share a bit with one.
+
+    The bits have a fixed size and are sent to every task, so other rows go before any text is moved.
+    """
+    part = F.expr(f"(text_key & {WANTED_BITS - 1}L) div {PART_BITS}")
+    bit = F.expr(f"text_key & {PART_BITS - 1}L")
+    bits = (
+        wanted.select(part.alias("part"), bit.alias("bit"))
+        .repartition("part")
+        .groupBy("part")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    byte = F.substring("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return docs.join(F.broadcast(bits), (part == F.col("part")) & is_set, "left_semi")
+
+
 def _crowds(sets: DataFrame, trees: int, depth: int) -> DataFrame:
-    """``prefix, low, high, set_key, component``: cells of sets to compare, for prefixes with more sets than neighbours.
+    """``prefix, low, high, set_key, component, n_shingles``: cells of sets to compare, for prefixes with more sets than neighbours.
 
     Only prefixes whose sets are in different components count. Each block of a prefix meets
     every other block in a cell of its own, so a common prefix is spread over many tasks.
+    Both uses of ``prefixes`` need the same columns, so Spark moves the signatures once for both.
     """
     prefix = F.expr(f"xxhash64(tree, substring(signature, {4 * depth} * tree + 1, {4 * MIN_DEPTH}))")
     tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
@@ -204,7 +227,14 @@ def _crowds(sets: DataFrame, trees: int, depth: int) -> DataFrame:
         .withColumn("own", F.expr("pmod(set_key, blocks)"))
         .withColumn("met", F.explode(F.expr("sequence(0L, blocks - 1)")))
         .where("own <> met or blocks = 1")
-        .select("prefix", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "set_key", "component")
+        .select(
+            "prefix",
+            F.least("own", "met").alias("low"),
+            F.greatest("own", "met").alias("high"),
+            "set_key",
+            "component",
+            "n_shingles",
+        )
     )
 
 
@@ -250,14 +280,19 @@ def near_duplicate_groups(
         pairs.select(F.explode(F.array("a", "b")).alias("set_key"))
         .distinct()
         .join(one, "set_key")
-        .select("set_key", "one.doc_id", F.col("one.text_key").alias("text_key"))
+        .select("set_key", F.coalesce("one.doc_id", F.lit(LAST_ID)).alias("id"), F.col("one.text_key").alias("text_key"))
+        .checkpoint()
     )
+    keys = ["text_key", "id"]
     texts = (
-        docs.alias("d")
-        .join(wanted.alias("w"), F.expr("d.text_key = w.text_key and d.doc_id <=> w.doc_id"))
-        .select("w.set_key", "d.text")
+        _maybe_wanted(docs, wanted)
+        .select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text_key", "text")
+        .join(wanted, keys)
+        # The join leaves rows dealt and sorted by the keys, so dropping repeated rows moves nothing.
+        .dropDuplicates(keys)
+        .select("set_key", "text")
     )
-    full = texts.mapInArrow(_full_sets(words), "set_key bigint, shingles binary").dropDuplicates(["set_key"]).checkpoint()
+    full = texts.mapInArrow(_full_sets(words), "set_key bigint, shingles binary").checkpoint()
     links = (
         pairs.where("a <> b")
         .join(full.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
 from itertools import combinations
 
-from panelforge.llm.near_duplicates import near_duplicate_groups
+import numpy as np
+from pyspark.sql import functions as F
+
+from panelforge.llm.near_duplicates import _maybe_wanted, near_duplicate_groups
 from tests.llm.conftest import words
 
 
@@ -69,3 +74,33 @@ def test_odd_rows(odd_documents):
 
 def test_empty_table(documents):
     assert near_duplicate_groups(documents.limit(0)).count() == 0
+
+
+def shuffled(spark) -> Counter:
+    """Bytes on disk of every shuffle of the session."""
+    sizes = Counter()
+    for folder in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs():
+        for path, _, names in os.walk(folder.getPath()):
+            for name in names:
+                if name.startswith("shuffle_") and name.endswith(".data"):
+                    sizes[name.split("_")[1]] += os.path.getsize(os.path.join(path, name))
+    return sizes
+
+
+def test_texts_without_relatives_stay_where_they_are(spark):
+    # Made-up texts of random words, all different but for one copy.
+    numbers = np.random.default_rng(3).integers(0, 1 << 40, (400, 2000))
+    rows = [(i, " ".join(map(str, row))) for i, row in enumerate(numbers.tolist())]
+    rows.append((400, rows[0][1] + " end"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3).checkpoint()
+    before = shuffled(spark)
+    got = near_duplicate_groups(docs).collect()
+    assert [r.doc_id for r in got if not r.kept] == [400]
+    largest = max(size for k, size in shuffled(spark).items() if k not in before)
+    assert largest < sum(len(text) for _, text in rows) / 4
+
+
+def test_every_wanted_text_passes(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("text_key"))
+    passed = {r.id for r in _maybe_wanted(rows, rows.where("id % 5 = 0")).collect()}
+    assert passed >= set(range(0, 20_000, 5)) and len(passed) < 4100

Compare embeddings in single precision first (op3_embedding_links)

Symptom: linking near-duplicate embeddings took 2596 CPU seconds per GB of input, most of it in Python.
Evidence: comparing blocks went several times over grids of double-precision cosines to apply each node's own bound, and building a cover tree held all cosines of a block at once. Python took 1851 seconds per GB.
Fix: one single-precision matrix product now tests a grid together with its bounds; links too close to the limit are decided in double precision as before. Trees are built from a few rows of cosines at a time.
Effect: at 0.6 GB of input CPU 300 -> 276 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6936 -> 4035 s, shuffle 32.35 -> 32.35 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 210 -> 77 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 0.6 GB of input CPU 314 -> 325 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,24 +25,31 @@ MIN_COSINE = 0.95
 BLOCK_ROWS = 4096
 RADII = (1.0, 0.5, 0.25)
 PAIRS_AT_ONCE = 1 << 16
+ROWS_AT_ONCE = 256
 # Stands for a null id inside packed blocks.
 NO_ID = -(1 << 63)
 
 
 def _cover(vectors: np.ndarray) -> np.ndarray:
     """For each level and vector, the row of the centre that covers it; centres cover themselves."""
-    alike = vectors.astype(np.float32)
-    alike = alike @ alike.T
-    levels, centres = [np.zeros(len(vectors), np.int32)], [0]
-    for radius in RADII:
-        near = alike >= 1 - radius * radius / 2
-        owner = np.full(len(vectors), -1, np.int32)
-        first, centres = centres, []
-        for i in [*first, *range(len(vectors))]:
+    alike, rows = vectors.astype(np.float32), np.arange(len(vectors), dtype=np.int32)
+    # How many of the radii hold each pair; the cosines themselves are only kept for a few rows at a time.
+    within = np.zeros((len(rows), len(rows)), np.int8)
+    for i in range(0, len(rows), ROWS_AT_ONCE):
+        cosine = alike[i : i + ROWS_AT_ONCE] @ alike.T
+        for radius in RADII:
+            within[i : i + ROWS_AT_ONCE] += cosine >= 1 - radius * radius / 2
+    levels, centres = [np.zeros(len(rows), np.int32)], [0]
+    for level in range(1, len(RADII) + 1):
+        near = within >= level
+        # A vector with no other in reach is a centre, whatever the order.
+        owner = np.where(np.count_nonzero(near, axis=1) > 1, np.int32(-1), rows)
+        order = [*centres, *range(len(rows))]
+        for i in order:
             if owner[i] < 0:
                 owner[near[i] & (owner < 0)] = i
                 owner[i] = i
-                centres.append(i)
+        centres = [i for i in dict.fromkeys(order) if owner[i] == i]
         levels.append(owner)
     return np.stack(levels)
 
@@ -87,26 +94,52 @@ def _expand(a: np.ndarray, b: np.ndarray, x: tuple, y: tuple) -> Iterator[tuple[
         i = j
 
 
+def _bounded(tree: CoverTree, limit: float, other: bool) -> list[np.ndarray]:
+    """Each level's centres in single precision, with the bound of their reach as three more components.
+
+    Unit vectors are at most ``r + s`` apart if ``u.v + r * s + r**2 / 2 + s**2 / 2 >= 1``, so one
+    matrix product tests a whole grid of nodes, each with its own reach.
+    """
+    sides = []
+    for level, reach in zip(tree.levels, tree.reach):
+        room, one = reach + limit, np.ones(len(reach))
+        extra = (room, one, room**2 / 2) if other else (room, room**2 / 2, one)
+        sides.append(np.column_stack([tree.vectors[level], *extra]).astype(np.float32))
+    return sides
+
+
 def close_pairs(x: CoverTree, y: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All ``(row of x, row of y)`` with at least the cosine, in pieces of bounded size."""
+    """All ``(row of x, row of y)`` with at least the cosine, in pieces of bounded size.
+
+    Grids are tested in single precision. ``slack`` is more than its rounding adds up to, and
+    links that come so close to the limit are compared again in double precision.
+    """
     limit, last = np.sqrt(2 - 2 * min_cosine), len(x.levels) - 1
+    lefts, rights = _bounded(x, limit, False), _bounded(y, 0, True)
+    slack = lefts[0].shape[1] * 2.0**-20
     root = np.zeros(1, np.int64)
     stack = [(1, root, root)]
     while stack:
         level, a, b = stack.pop()
         for left, right, grid in _expand(a, b, x.children[level - 1], y.children[level - 1]):
-            u, v = x.vectors[x.levels[level][left]], y.vectors[y.levels[level][right]]
-            cosine = u @ v.T if grid else np.einsum("ij,ij->i", u, v)
-            if level == last:
-                near = cosine >= min_cosine
-            else:
-                room, more = x.reach[level][left] + limit + 1e-9, y.reach[level][right]
-                room = room[:, None] + more if grid else room + more
-                near = cosine >= 1 - np.minimum(room, 2) ** 2 / 2
             if grid:
-                i, j = np.nonzero(near)
+                bound = lefts[level][left] @ rights[level][right].T
+                near = np.flatnonzero(bound >= 1 - slack)
+                i, j = np.divmod(near, len(right))
+                if level == last:
+                    unsure = np.flatnonzero(bound.ravel()[near] < 1 + slack)
+                    sure = np.ones(len(near), bool)
+                    if len(unsure) > PAIRS_AT_ONCE:
+                        sure = (x.vectors[left] @ y.vectors[right].T >= min_cosine).ravel()[near]
+                    else:
+                        u, v = x.vectors[left[i[unsure]]], y.vectors[right[j[unsure]]]
+                        sure[unsure] = np.einsum("ij,ij->i", u, v) >= min_cosine
+                    i, j = i[sure], j[sure]
                 left, right = left[i], right[j]
             else:
+                cosine = np.einsum("ij,ij->i", x.vectors[x.levels[level][left]], y.vectors[y.levels[level][right]])
+                room = x.reach[level][left] + y.reach[level][right] + limit + 1e-9
+                near = cosine >= (min_cosine if level == last else 1 - np.minimum(room, 2) ** 2 / 2)
                 left, right = left[near], right[near]
             if level == last:
                 yield left, right

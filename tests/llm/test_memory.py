@@ -7,6 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from panelforge.llm.embeddings import _cover
 from panelforge.llm.repeats import _find_anchors, _find_repeats
 from panelforge.llm.toxicity import ALPHA, BETA, BITS, L1, L2, _learner
 
@@ -49,3 +50,14 @@ def test_training_texts():
     texts = made_up_texts(1000, 400)
     batch = pa.record_batch({"text": pa.array(texts), "toxic": pa.array([i % 2 for i in range(len(texts))])})
     assert peak_mb(_learner(BITS, 1, ALPHA, BETA, L1, L2), batch) < 70
+
+
+def test_cover_of_a_large_block():
+    vectors = np.random.default_rng(5).normal(size=(3000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tracemalloc.start()
+    try:
+        _cover(vectors)
+        assert tracemalloc.get_traced_memory()[1] / 1e6 < 30
+    finally:
+        tracemalloc.stop()

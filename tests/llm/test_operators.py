@@ -77,6 +77,18 @@ def test_embedding_links_match_every_pair(spark):
     assert embeddings.link_embeddings(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [4, 1 << 16])
+def test_close_pairs_decide_in_double_precision(monkeypatch, at_once):
+    """Vectors whose cosine with the first is the limit, or less by too little for single precision to tell."""
+    monkeypatch.setattr(embeddings, "PAIRS_AT_ONCE", at_once)
+    cosines = np.concatenate([np.full(20, 0.95 + 1e-12), np.full(20, 0.95 - 1e-12), [0.94, 0.96], np.linspace(-1, 1, 30)])
+    x = np.tile([1.0, 0.0], (5, 1))
+    y = np.stack([cosines, np.sqrt(1 - cosines**2)], 1)
+    trees = [embeddings.CoverTree(v, embeddings._cover(v)) for v in (x, y)]
+    got = sorted((i, j) for left, right in embeddings.close_pairs(*trees, 0.95) for i, j in zip(left.tolist(), right.tolist()))
+    assert got == [(i, j) for i in range(5) for j in np.flatnonzero(cosines >= 0.95)]
+
+
 def test_chat_masks_cover_the_speaker(spark):
     # Made-up dialogue with three speakers, a repeated row and missing values.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, "cy", None)]

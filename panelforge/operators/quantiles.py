Shuffle small groups once for exact medians (quarterly_rate_series)

Symptom: the quarterly rate series wrote 98 MB and read 110 MB of shuffle data for a few MB of quotes.
Evidence: exact quantiles sent every group through the steps meant for groups too large for one task: run totals, rank offsets and two joins, each with a shuffle of about one row per group or value.
Fix: after the range sort at most one group per partition can be split, so only those take these steps. All other groups are shuffled once by group and read off a running count.
Effect: at 1 GB of input CPU 494 -> 329 s, shuffle 0.95 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 948 -> 290 MB; at 6 GB of input CPU 1492 -> 879 s, shuffle 6.32 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 839 MB; with hot keys, at 1 GB of input CPU 488 -> 320 s, shuffle 0.84 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 810 -> 281 MB.

@@ -13,10 +13,14 @@ global sort of the group's distinct values:
    partitions; a hot group with many distinct values is spread over many
    tasks. Tag each pair with its partition and position and checkpoint, so
    positions are fixed on any recomputation.
-3. Sum the counts per (partition, group); a running sum over partitions
-   gives each group's rank offset in every partition. This table has about
-   one row per group plus one per partition.
-4. Each wanted rank (the two order statistics around ``p * (n - 1)``) falls
+3. A group that continues from one partition into the next is the first group
+   of that next one, so at most one group per partition can be split. All
+   others are whole, and no larger than a partition: they are shuffled once by
+   group, and a running sum of counts finds their values.
+4. For groups that may be split, sum the counts per (partition, group); a
+   running sum over partitions gives each group's rank offset in every
+   partition.
+5. Each wanted rank (the two order statistics around ``p * (n - 1)``) falls
    in one (partition, group) run. Only those runs are fetched: the target
    list is small (a few rows per group), so adaptive execution broadcasts it
    once its measured size is known, and a running sum of counts inside
@@ -42,6 +46,25 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> F.Colum
     return cond
 
 
+def _of_whole_groups(counted: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
+    """Quantiles of groups that each fit one task, from their distinct values ``_v`` and counts ``_w``."""
+    whole_group = Window.partitionBy(*group_cols)
+    up_to_here = whole_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.select(
+        *group_cols, "_v", "_w", F.sum("_w").over(up_to_here).alias("_cum"), F.sum("_w").over(whole_group).alias("_n")
+    )
+
+    def value_at(rank: F.Column) -> F.Column:
+        return F.max(F.when((F.col("_cum") - F.col("_w") <= rank) & (rank < F.col("_cum")), F.col("_v")))
+
+    columns = []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = value_at(F.floor(pos)), value_at(F.ceil(pos))
+        columns.append((low + (high - low) * F.max(pos - F.floor(pos))).alias(name))
+    return ranked.groupBy(*group_cols).agg(*columns)
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
     """One row per group that has a non-null value, one column per named probability.
 
@@ -65,6 +88,17 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_loc"),
     ).checkpoint(eager=True)
 
+    # One row per partition at most, however large the groups are.
+    first = F.broadcast(tagged.where("_loc = 0").select(*[F.col(c).alias(f"_first_{c}") for c in group_cols]).distinct())
+    same = F.lit(True)
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_first_{c}"))
+    whole = _of_whole_groups(tagged.join(first, same, "left_anti"), group_cols, probs)
+    return whole.unionByName(_of_split_groups(tagged.join(first, same, "left_semi"), group_cols, probs))
+
+
+def _of_split_groups(tagged: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
+    """Quantiles of groups that may go on over many partitions, without bringing a group together."""
     runs = tagged.groupBy("_pid", *group_cols).agg(F.sum("_w").alias("_c"))
     by_group = Window.partitionBy(*group_cols).orderBy("_pid")
     whole_group = Window.partitionBy(*group_cols)

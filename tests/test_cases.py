@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
 from panelforge import store
 from panelforge.operators.flows import ytd_to_quarterly
-from panelforge.operators.quantiles import exact_quantiles
+from panelforge.operators.quantiles import _of_whole_groups, exact_quantiles
 from panelforge.plans import concepts as K
 from panelforge.plans import historical, mortgage, ownership
 
@@ -189,3 +190,24 @@ def test_fintech_list_repeats_do_not_duplicate_loans(spark):
     got = {(r["lender_type"], r["action_taken"]): r["n"] for r in mortgage.outcome_shares_of(raw, fintech).collect()}
     assert got[("All", 1)] == 2 and got[("FinTech", 1)] == 1 and got[("Nonbank_NonFT", 1)] == 1
     assert got[("Bank", 3)] == 1 and got[("Bank", 2)] == 1
+
+
+def test_exact_quantiles_shuffle_whole_groups_once(spark):
+    counted = spark.range(1000).selectExpr("id % 90 as g", "double(id) as _v", "1L as _w")
+    plan = _of_whole_groups(counted, ["g"], {"q1": 0.25, "med": 0.5})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_exact_quantiles_of_split_and_whole_groups(spark):
+    """Small groups beside one that is spread over partitions, with null keys and values that repeat."""
+    rows = [("hot", None, float(i % 1777)) for i in range(4000)] + [(f"g{i % 300}", i % 2, i * 0.25) for i in range(1500)]
+    rows += [(None, None, 1.0), (None, None, 2.0), (None, 1, None), ("g1", None, 7.0)]
+    groups = {}
+    for *key, value in rows:
+        if value is not None:
+            groups.setdefault(tuple(key), []).append(value)
+    df = spark.createDataFrame(rows, "a string, b int, v double").repartition(3)
+    got = exact_quantiles(df, ["a", "b"], "v", {"med": 0.5, "p90": 0.9}).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        assert [r.med, r.p90] == pytest.approx(np.quantile(groups[r.a, r.b], [0.5, 0.9]).tolist())

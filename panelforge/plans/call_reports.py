Reduce new and stored filings in one step (apply_call_report_amendments)

Symptom: merging amended filings wrote 98 MB and read 100 MB of shuffle data.
Evidence: whole filings were shuffled four times: to drop repeats, to find the latest of the batch, to find the latest again together with the stored filings, and to write them by quarter.
Fix: the batch goes into the merge as it is. Finding the latest filing drops repeats by itself, so whole filings are shuffled once by key and once for the write.
Effect: at 1 GB of input CPU 454 -> 428 s, shuffle 1.20 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 252 -> 143 MB; at 6 GB of input CPU 1199 -> 886 s, shuffle 7.16 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.51 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 285 MB; with hot keys, at 1 GB of input CPU 462 -> 393 s, shuffle 1.20 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 252 -> 143 MB.

@@ -292,16 +292,19 @@ AMENDMENT_COLUMNS = ["idrssd", "report_date", "loaded_at", "riad4340", "rcon2170
 
 
 def _with_filings(raw: DataFrame) -> DataFrame:
-    """Latest filing per bank-quarter with ``filings``, a hash of each distinct filing of that key."""
+    """Every filing with ``filings``, which holds a hash of the filing itself; rows without a key are left out."""
     filing = F.xxhash64(*[F.col(f"`{c}`") for c in raw.columns])
-    filings = raw.groupBy(*KEYS).agg(F.collect_set(filing).alias("filings"))
-    return latest_filings(raw.distinct()).join(filings, KEYS)
+    return raw.dropna(subset=KEYS).withColumn("filings", F.array(filing))
 
 
 def merge_filings(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Both tables as one, each bank-quarter with its latest filing and the hashes of all of them."""
+    """Both tables as one, each bank-quarter with its latest filing and the hashes of all of them.
+
+    ``batch`` may hold several filings of a bank-quarter, and repeats: they are reduced here, together
+    with the stored ones, so that whole rows are shuffled by key only once.
+    """
     both = stored.unionByName(batch)
-    filings = both.groupBy(*KEYS).agg(F.array_distinct(F.flatten(F.collect_list("filings"))).alias("filings"))
+    filings = both.select(*KEYS, F.explode("filings").alias("filing")).groupBy(*KEYS).agg(F.collect_set("filing").alias("filings"))
     return latest_filings(both.drop("filings")).join(filings, KEYS)
 
 

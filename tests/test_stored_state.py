@@ -145,3 +145,23 @@ def test_object_store_folders_do_not_depend_on_the_working_folder(spark, tmp_pat
     monkeypatch.chdir(tmp_path)
     assert store.full_path(spark, "s3a://bucket/raw") == here == "s3a://bucket/raw"
     assert store.full_path(spark, "raw") == store.full_path(spark, f"file://{tmp_path}/raw") == f"{tmp_path}/raw"
+
+
+def test_amendments_shuffle_whole_filings_once(spark):
+    raw = spark.createDataFrame([("1", "20200331", None, "5")], "idrssd string, report_date string, loaded_at timestamp, riad4340 string")
+    batch = call_reports._with_filings(raw)
+    merged = call_reports.merge_filings(spark.createDataFrame([], batch.schema), batch)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # the filings, and their hashes
+
+
+def test_amendments_count_repeats_once_and_skip_rows_without_a_key(spark, tmp_path):
+    schema, path = "idrssd string, report_date string, loaded_at timestamp, riad4340 string", str(tmp_path / "filings")
+    day = [dt.datetime(2020, 5, n) for n in range(1, 4)]
+    keyless = spark.createDataFrame([(None, "20200331", day[0], "1"), ("1", None, day[0], "1")], schema)
+    assert call_reports.apply_amendments(spark, keyless, path).count() == 0
+    rows = [("1", "20200331", day[0], "1")] * 3 + [("1", "20200331", day[2], None), ("2", "20200331", day[0], "4")]
+    call_reports.apply_amendments(spark, spark.createDataFrame(rows, schema).unionByName(keyless), path)
+    again = spark.createDataFrame([rows[0], ("1", "20200331", day[1], "2")], schema)
+    got = {tuple(r) for r in call_reports.apply_amendments(spark, again, path).collect()}
+    assert got == {("1", "20200331", day[2], None, 3), ("2", "20200331", day[0], "4", 1)}
